@@ -87,7 +87,8 @@ def whole_percent_change(current: Column, previous: Column) -> Column:
 
     NULL when either value is NULL or ``previous`` is 0.
     """
-    units = rounded_units((current - previous) * F.lit(100), previous, places=0)
+    # Both inputs have two decimals: scale to integers before dividing.
+    units = rounded_units((current - previous) * F.lit(10000), previous * F.lit(100), places=0)
     return percent_text(units)
 
 
