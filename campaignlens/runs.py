@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignlens.plans import ad_reports, quality, utm_reports, web_reports
+from campaignlens.plans import ad_reports, jobs, quality, utm_reports, web_reports
+from campaignlens.sources import committed
+from campaignlens.sources.schemas import WEB_EVENTS
 from campaignlens.sources.tables import load_ads, load_events
 
 # Home URL of the web store; removing it from landing URLs gives page paths.
@@ -231,3 +233,58 @@ def purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_reports.session_key_collisions(load_events(spark, data_dir))
+
+
+# Jobs that write tables.  They write under the session's shared
+# ``spark.checkpoint.dir`` and return the stored result.
+
+# The fifteen marketing reports refreshed together.
+MARKETING_REPORTS = {
+    "daily_campaign_kpis": daily_campaign_kpis,
+    "top_campaign_by_romi": top_campaign_by_romi,
+    "cross_channel_daily_kpis": cross_channel_daily_kpis,
+    "top_adset_by_romi": top_adset_by_romi,
+    "utm_campaign_lengths": utm_campaign_lengths,
+    "daily_utm_kpis": daily_utm_kpis,
+    "monthly_utm_trends": monthly_utm_trends,
+    "daily_spend_stats": daily_spend_stats,
+    "top_romi_days": top_romi_days,
+    "top_campaign_week": top_campaign_week,
+    "top_reach_growth": top_reach_growth,
+    "longest_adset_streaks": longest_adset_streaks,
+    "event_extract": event_extract,
+    "campaign_funnel": campaign_funnel,
+    "landing_page_conversion": landing_page_conversion,
+}
+
+
+def unified_ad_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = committed.work_dir(spark, "unified_ad_facts")
+    jobs.write_unified_ad_facts(load_ads(spark, data_dir), base)
+    return jobs.read_unified_ad_facts(spark, base)
+
+
+def quarantine_undated_ad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = committed.work_dir(spark, "ad_rows_by_date_quality")
+    jobs.write_quarantine(load_ads(spark, data_dir), base)
+    return committed.read_committed(spark, base, part="quarantined").select(*jobs.QUARANTINE_COLUMNS)
+
+
+def dedupe_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = committed.work_dir(spark, "web_events_deduplicated")
+    jobs.write_deduped_events(load_events(spark, data_dir), base)
+    return committed.read_committed(spark, base, schema=WEB_EVENTS).select(*WEB_EVENTS.fieldNames())
+
+
+def flatten_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = load_events(spark, data_dir)
+    base = committed.work_dir(spark, "web_events_flat")
+    jobs.write_flat_events(events, base)
+    schema = jobs.flat_events(events).schema
+    return committed.read_committed(spark, base, schema=schema).select(*jobs.FLAT_EVENT_COLUMNS)
+
+
+def report_refresh_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    refresh = committed.new_attempt("refresh").split("/")[-1]
+    base = committed.work_dir(spark, f"report_refresh/{refresh}")
+    return jobs.refresh_reports(spark, data_dir, base, MARKETING_REPORTS)
