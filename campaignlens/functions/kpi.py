@@ -29,12 +29,12 @@ def rounded_units(num: Column, den: Column, places: int = 2) -> Column:
     Returns a long.  NULL when either side is NULL or ``den`` is 0.
     """
     n = num.cast(_WIDE)
-    d = F.nullif(den.cast(_WIDE), F.lit(0).cast(_WIDE))
-    a = F.abs(n) * F.lit(2 * 10**places).cast(_WIDE)
-    b = F.abs(d)
-    magnitude = F.call_function("div", a + b, b * F.lit(2).cast(_WIDE))
-    negative = (n < 0) != (d < 0)
-    return F.when(negative, -magnitude).otherwise(magnitude)
+    d = den.cast(_WIDE)
+    b = F.abs(F.nullif(d, F.lit(0).cast(_WIDE)))
+    magnitude = F.call_function("div", F.abs(n) * F.lit(2 * 10**places).cast(_WIDE) + b, b * F.lit(2).cast(_WIDE))
+    # One magnitude times a sign keeps the generated code small.
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    return magnitude * sign
 
 
 def units_to_decimal(units: Column, places: int = 2) -> Column:
@@ -44,12 +44,27 @@ def units_to_decimal(units: Column, places: int = 2) -> Column:
 
 
 def exact_ratio(num: Column, den: Column, multiplier: int = 1, places: int = 2) -> Column:
-    """``round(num * multiplier / den, places)`` as ``decimal(18, places)``.
+    """``round(num * multiplier / den, places)`` half away from zero, as ``decimal(18, places)``.
 
     NULL when the denominator is 0 or NULL, or the numerator is NULL.
+
+    Spark's decimal division keeps ``scale`` digits (set by the operand
+    types).  A ratio n/d that is not exactly on a rounding boundary lies at
+    least 1/(2 d 10**places) from it, so rounding the quotient once more is
+    exact while d < 10**(scale - places).  Below that bound the cheap
+    division is used; beyond it, integer rounding.
     """
-    scaled = num.cast(_WIDE) * F.lit(multiplier).cast(_WIDE) if multiplier != 1 else num
-    return units_to_decimal(rounded_units(scaled, den, places), places)
+    n = num.cast("decimal(20,0)")
+    precision = 20
+    if multiplier != 1:
+        digits = len(str(multiplier))
+        n = n * F.lit(multiplier).cast(f"decimal({digits},0)")
+        precision = 20 + digits + 1
+    d = den.cast("decimal(19,0)")
+    scale = 38 - precision
+    native = F.round(F.try_divide(n, d), places).cast(f"decimal(18,{places})")
+    wide = units_to_decimal(rounded_units(n, d, places), places)
+    return F.when(F.abs(d) < F.lit(10 ** (scale - places)), native).otherwise(wide)
 
 
 def cpc(spend: Column, clicks: Column) -> Column:
@@ -73,7 +88,7 @@ def romi(value: Column, spend: Column, percent: bool = False) -> Column:
     ``percent=False`` gives a ratio (``0.50``); ``True`` gives percent
     points (``50.00``).
     """
-    gain = value.cast(_WIDE) - spend.cast(_WIDE)
+    gain = value.cast("decimal(20,0)") - spend.cast("decimal(20,0)")
     return exact_ratio(gain, spend, 100 if percent else 1)
 
 
