@@ -58,3 +58,16 @@ FROM per_period
 
 MONTHLY_UTM_TRENDS = _trends("month", "ad_month", "month", True)
 WEEKLY_UTM_TRENDS = _trends("week", "week", "week", False)
+
+UTM_SOURCE_MEDIUM_KPIS = f"""
+SELECT ad_date, {raw_tag('utm_source')} AS utm_source, {raw_tag('utm_medium')} AS utm_medium,
+       {sums({"ttl_spend": "spend", "ttl_impressions": "impressions", "ttl_clicks": "clicks", "ttl_value": "value"})},
+       {kpis('sum(spend)', 'sum(impressions)', 'sum(clicks)', 'sum(value)')}
+FROM (
+    SELECT ad_date, url_parameters, coalesce(spend, 0) AS spend, coalesce(impressions, 0) AS impressions,
+           coalesce(clicks, 0) AS clicks, coalesce(value, 0) AS value
+    FROM ({_STACKED}) s
+) z
+WHERE ad_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""

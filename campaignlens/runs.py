@@ -288,3 +288,7 @@ def report_refresh_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh = committed.new_attempt("refresh").split("/")[-1]
     base = committed.work_dir(spark, f"report_refresh/{refresh}")
     return jobs.refresh_reports(spark, data_dir, base, MARKETING_REPORTS)
+
+
+def utm_source_medium_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utm_reports.utm_source_medium_kpis(load_ads(spark, data_dir))

@@ -13,6 +13,7 @@ CASES = {
     "utm_parameter_extract": utm_reports_sql.UTM_PARAMETER_EXTRACT,
     "monthly_utm_trends": utm_reports_sql.MONTHLY_UTM_TRENDS,
     "weekly_utm_trends": utm_reports_sql.WEEKLY_UTM_TRENDS,
+    "utm_source_medium_kpis": utm_reports_sql.UTM_SOURCE_MEDIUM_KPIS,
     "campaign_funnel": web_reports_sql.CAMPAIGN_FUNNEL,
     "funnel_by_device": web_reports_sql.FUNNEL_BY_DEVICE,
     "funnel_by_country": web_reports_sql.FUNNEL_BY_COUNTRY,
