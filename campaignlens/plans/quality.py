@@ -1,9 +1,13 @@
 """Data quality reports over the ad exports and the event log.
 
-Exact-repeat counts group by every column once (``count`` per distinct
-row); all other counts are then sums over those groups weighted by the
-repeat count, so each profile is one scan and two aggregations, with no
-self-join and no ``distinct`` pass of its own.
+Exact repeats are counted without shuffling whole rows: each row is
+reduced to a 64-bit hash of all its columns and only (group, hash, count)
+triples are shuffled.  A hash seen once is one distinct row for certain;
+only rows whose hash repeats (true repeats plus rare collisions) are
+compared column by column, so the result stays exact while the full-width
+shuffle touches only the repeated fraction of the data.  Plain counts
+(NULLs, zero denominators, late rows) are one map-side-combined
+aggregation per group.
 """
 
 from __future__ import annotations
@@ -17,35 +21,79 @@ from campaignlens.operators import ads as ops
 from campaignlens.sources.tables import AdTables
 
 
-def _weighted(cond: Column, weight: str = "_copies") -> Column:
-    return F.sum(F.when(cond, F.col(weight)).otherwise(F.lit(0))).cast("bigint")
+def _count_if(cond: Column) -> Column:
+    return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def _platform_copies(ads: AdTables) -> DataFrame:
-    """Each distinct full row per platform with its number of copies (NULLs equal)."""
-    rows = ops.platform_rows(ads)
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(right[c])
+    return cond
+
+
+def distinct_row_counts(df: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows and distinct full rows (NULLs equal) per group, exact.
+
+    Shuffles (group, row hash, count) instead of whole rows; rows whose hash
+    occurs more than once are compared on every column.
+    """
+    keyed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+    per_hash = keyed.groupBy(*groups, "_h").agg(F.count(F.lit(1)).alias("_n"))
+    unique = per_hash.where(F.col("_n") == 1).groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_distinct"), F.sum("_n").alias("_rows")
+    )
+    repeated_hashes = per_hash.where(F.col("_n") > 1)
+    candidates = keyed.join(
+        repeated_hashes.select(*groups, "_h"),
+        _null_safe_on(keyed, repeated_hashes, [*groups, "_h"]),
+        "left_semi",
+    )
+    exact = (
+        candidates.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*groups)
+        .agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_n").alias("_rows"))
+    )
+    return (
+        unique.unionByName(exact)
+        .groupBy(*groups)
+        .agg(F.sum("_rows").cast("bigint").alias("row_count"), F.sum("_distinct").cast("bigint").alias("distinct_rows"))
+    )
 
 
 def ad_fact_quality_profile(ads: AdTables) -> DataFrame:
     """Per platform: rows, NULL dates and measures, zero denominators, exact repeats, untagged links."""
-    copies = _platform_copies(ads)
+    rows = ops.platform_rows(ads)
     spend, impressions, clicks = F.col("spend"), F.col("impressions"), F.col("clicks")
-    zero_guard = F.coalesce((spend == 0) | (impressions == 0) | (clicks == 0), F.lit(False)) | (
-        spend.isNull() | impressions.isNull() | clicks.isNull()
-    )
+    zero_guard = (spend == 0) | (impressions == 0) | (clicks == 0) | spend.isNull() | impressions.isNull() | clicks.isNull()
     untagged = F.col("url_parameters").isNull() | ~F.col("url_parameters").rlike("utm_campaign=[^&#$]")
-    return copies.groupBy("platform").agg(
-        F.sum("_copies").cast("bigint").alias("row_count"),
-        _weighted(F.col("ad_date").isNull()).alias("null_date_rows"),
-        _weighted(spend.isNull()).alias("null_spend_rows"),
-        _weighted(impressions.isNull()).alias("null_impressions_rows"),
-        _weighted(clicks.isNull()).alias("null_clicks_rows"),
-        _weighted(F.col("value").isNull()).alias("null_value_rows"),
-        _weighted(zero_guard).alias("zero_guard_rows"),
-        _weighted(F.coalesce((spend > 0) & (impressions == 0), F.lit(False))).alias("spend_without_delivery_rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        _weighted(untagged).alias("no_campaign_tag_rows"),
+    counts = rows.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        _count_if(F.col("ad_date").isNull()).alias("null_date_rows"),
+        _count_if(spend.isNull()).alias("null_spend_rows"),
+        _count_if(impressions.isNull()).alias("null_impressions_rows"),
+        _count_if(clicks.isNull()).alias("null_clicks_rows"),
+        _count_if(F.col("value").isNull()).alias("null_value_rows"),
+        _count_if(zero_guard).alias("zero_guard_rows"),
+        _count_if((spend > 0) & (impressions == 0)).alias("spend_without_delivery_rows"),
+        _count_if(untagged).alias("no_campaign_tag_rows"),
+    )
+    repeats = distinct_row_counts(rows, ["platform"]).select(
+        "platform", (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows")
+    )
+    return counts.join(repeats, "platform", "left").select(
+        "platform",
+        "row_count",
+        "null_date_rows",
+        "null_spend_rows",
+        "null_impressions_rows",
+        "null_clicks_rows",
+        "null_value_rows",
+        "zero_guard_rows",
+        "spend_without_delivery_rows",
+        "repeated_rows",
+        "no_campaign_tag_rows",
     )
 
 
@@ -55,12 +103,8 @@ def duplicate_ad_rows(ads: AdTables) -> DataFrame:
     ``distinct_rows`` above 1 marks a restatement: the same day and ad set
     exported again with other numbers.
     """
-    copies = _platform_copies(ads)
     keys = ["platform", "ad_date", "campaign", "adset"]
-    groups = copies.groupBy(*keys).agg(
-        F.sum("_copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
-    )
-    return groups.where(F.col("row_count") > 1)
+    return distinct_row_counts(ops.platform_rows(ads), keys).where(F.col("row_count") > 1)
 
 
 def late_event_report(events: DataFrame) -> DataFrame:
@@ -79,18 +123,20 @@ def late_event_report(events: DataFrame) -> DataFrame:
 
 def event_quality_profile(events: DataFrame) -> DataFrame:
     """Per shard: rows, missing visitor/session/page, late and early arrivals, exact repeats."""
-    copies = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
     own_day = ev.utc_date(offset_micros=ev.SHARD_OFFSET_MICROS)
     shard_day = ev.shard_date()
-    return copies.groupBy("table_suffix").agg(
-        F.sum("_copies").cast("bigint").alias("row_count"),
-        _weighted(F.col("user_pseudo_id").isNull()).alias("null_user_rows"),
-        _weighted(ev.session_id().isNull()).alias("no_session_rows"),
-        _weighted(ev.event_param("page_location", "string_value").isNull()).alias("no_page_rows"),
-        _weighted(own_day < shard_day).alias("late_rows"),
-        _weighted(own_day > shard_day).alias("early_rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+    counts = events.groupBy("table_suffix").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        _count_if(F.col("user_pseudo_id").isNull()).alias("null_user_rows"),
+        _count_if(ev.session_id().isNull()).alias("no_session_rows"),
+        _count_if(ev.event_param("page_location", "string_value").isNull()).alias("no_page_rows"),
+        _count_if(own_day < shard_day).alias("late_rows"),
+        _count_if(own_day > shard_day).alias("early_rows"),
+    )
+    repeats = distinct_row_counts(events, ["table_suffix"]).select(
+        "table_suffix", (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows")
     )
+    return counts.join(repeats, "table_suffix", "left")
 
 
 def _identity_key(name: Column) -> Column:
