@@ -11,6 +11,7 @@ API, so the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -92,12 +93,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for ``name`` under the cluster's shared ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate or final tables put them there; the
-    setting names storage every executor can reach.  It is never invented
-    here: a session without it cannot run these jobs.
+    setting names storage every executor can reach.  Only a local-mode
+    session (one machine, whose disk every executor thread shares) without
+    the setting gets a fresh temporary folder, recorded in the session; on
+    a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder to run jobs that write tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder to run jobs that write tables")
+        root = tempfile.mkdtemp(prefix="campaignlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return f"{root.rstrip('/')}/campaignlens/{name}"
