@@ -25,7 +25,7 @@ def group_totals(
     return df.groupBy(*keys).agg(*aggs, *extra)
 
 
-def with_kpis(
+def ratio_kpis(
     df: DataFrame,
     spend: str = "ttl_spend",
     impressions: str = "ttl_impressions",
@@ -51,7 +51,12 @@ def kpi_report(
     romi_percent: bool = False,
 ) -> DataFrame:
     """Totals and the four KPIs per group."""
-    return with_kpis(group_totals(df, keys, list(measures)), romi_percent=romi_percent)
+    return ratio_kpis(group_totals(df, keys, list(measures)), romi_percent=romi_percent)
+
+
+def filter_groups(totals: DataFrame, predicate: Column) -> DataFrame:
+    """Keep aggregated groups by a condition on their totals (SQL ``HAVING``)."""
+    return totals.where(predicate)
 
 
 def group_stats(df: DataFrame, keys: list, col: str, prefix: str) -> DataFrame:
@@ -88,6 +93,11 @@ def session_flags(df: DataFrame, keys: list, session: str, steps: dict[str, Colu
     )
 
 
+def count_sessions(df: DataFrame, keys: list, session: str, name: str = "sessions") -> DataFrame:
+    """Exact distinct non-NULL session keys per group (a group of only NULL keys counts 0)."""
+    return df.groupBy(*keys).agg(F.count_distinct(session).alias(name))
+
+
 def funnel_counts(
     df: DataFrame,
     keys: list,

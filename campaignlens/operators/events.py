@@ -59,6 +59,18 @@ def flatten_events(events: DataFrame) -> DataFrame:
     )
 
 
+def session_keys(events: DataFrame, separator: str = "", out: str = "session_key") -> DataFrame:
+    """Add the session key: user id, ``separator``, then the ``ga_session_id`` parameter.
+
+    The default empty separator is the key the funnel reports use (it can
+    merge pairs such as ``u1``+``23`` and ``u12``+``3``); a separator that
+    cannot occur in user ids keeps pairs apart.  NULL if either part is NULL.
+    """
+    user, sid = F.col("user_pseudo_id"), ev.session_id()
+    key = F.concat(user, F.lit(separator), sid.cast("string")) if separator else ev.session_key(user, sid)
+    return events.withColumn(out, key)
+
+
 def step_predicates(steps: dict[str, str] = FUNNEL_STEPS) -> dict:
     return {name: F.col("event_name") == F.lit(event) for name, event in steps.items()}
 

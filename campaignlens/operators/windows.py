@@ -19,6 +19,17 @@ def period_start(date: Column, grain: str) -> Column:
     return F.trunc(date, grain)
 
 
+def period_totals(df: DataFrame, date: str, grain: str, keys: list, measures: list[str], period: str | None = None) -> DataFrame:
+    """Sums of ``measures`` per calendar ``grain`` period of ``date`` and ``keys``.
+
+    The period column is named ``period`` (default: the grain's name); a
+    NULL date gives a NULL period, kept as its own group.
+    """
+    period = period or grain
+    rows = df.withColumn(period, period_start(F.col(date), grain))
+    return rows.groupBy(period, *keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def _ordered(keys: list[str], period: str):
     return Window.partitionBy(*keys).orderBy(F.col(period).asc_nulls_last())
 

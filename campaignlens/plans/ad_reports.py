@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions import kpi
 from campaignlens.operators import ads as ops
-from campaignlens.operators.aggregates import group_stats, group_totals, kpi_report, with_kpis
+from campaignlens.operators.aggregates import filter_groups, group_stats, group_totals, kpi_report, ratio_kpis
 from campaignlens.operators.ranking import sort_rows, top_k
-from campaignlens.operators.windows import activity_streaks, period_delta, period_start
+from campaignlens.operators.windows import activity_streaks, period_delta, period_start, period_totals
 from campaignlens.sources.tables import AdTables
 
 KPI_MEASURES = ["spend", "impressions", "clicks", "value"]
@@ -48,11 +48,12 @@ def top_campaign_by_romi(ads: AdTables, min_spend: int = DEFAULT_MIN_SPEND, k: i
     must be non-zero, and summed spend strictly above the threshold.
     """
     totals = kpi_report(ads.fb, ["campaign_id"])
-    kept = totals.where(
+    kept = filter_groups(
+        totals,
         (F.col("ttl_clicks") != 0)
         & (F.col("ttl_impressions") != 0)
         & (F.col("ttl_spend") != 0)
-        & (F.col("ttl_spend") > min_spend)
+        & (F.col("ttl_spend") > min_spend),
     )
     best = top_k(kept, [F.col("romi").desc_nulls_first(), F.col("campaign_id").asc_nulls_last()], k)
     return best.select("campaign_id", "romi")
@@ -101,7 +102,7 @@ def top_adset_by_romi(
     """
     rows = ops.named_ad_rows(ads, google_via_dims=True)
     totals = group_totals(rows, ["campaign_name", "adset_name"], ["spend", "value"])
-    kept = totals.where(F.col("ttl_spend") > min_spend).withColumn(
+    kept = filter_groups(totals, F.col("ttl_spend") > min_spend).withColumn(
         "_romi", kpi.romi(F.col("ttl_value"), F.col("ttl_spend"), percent=True)
     ).withColumn("romi", kpi.percent_text(F.col("_romi")))
     rank_by = F.col("_romi") if numeric_order else F.col("romi")
@@ -164,9 +165,10 @@ def _campaign_rows(ads: AdTables, label: str = "media_source", labels=(ops.FACEB
 
 def weekly_campaign_value(ads: AdTables) -> DataFrame:
     """Revenue per named campaign and Monday-based week, both platforms combined."""
-    rows = _campaign_rows(ads).withColumn("week", period_start(F.col("ad_date"), "week"))
-    totals = rows.groupBy("campaign_name", "week").agg(F.sum("value").alias("sum_value"))
-    return totals.where(F.col("campaign_name").isNotNull())
+    totals = period_totals(_campaign_rows(ads), "ad_date", "week", ["campaign_name"], ["value"])
+    return totals.where(F.col("campaign_name").isNotNull()).select(
+        "campaign_name", "week", F.col("value").alias("sum_value")
+    )
 
 
 def top_campaign_week(ads: AdTables, k: int = 1) -> DataFrame:
@@ -184,8 +186,7 @@ def monthly_reach_change(ads: AdTables) -> DataFrame:
     Daily reach is summed as delivered (NULL as 0).  A campaign's first
     month is compared with 0; the NULL month sorts last.
     """
-    rows = ops.zero_fill(_campaign_rows(ads), ["reach"]).withColumn("month", period_start(F.col("ad_date"), "month"))
-    totals = rows.groupBy("campaign_name", "month").agg(F.sum("reach").alias("reach"))
+    totals = period_totals(ops.zero_fill(_campaign_rows(ads), ["reach"]), "ad_date", "month", ["campaign_name"], ["reach"])
     return period_delta(totals, ["campaign_name"], "month", "reach", "reach_change").select(
         "campaign_name", "month", "reach", "reach_change"
     )
@@ -278,7 +279,7 @@ def campaign_lifetime_kpis(ads: AdTables) -> DataFrame:
             F.count_distinct("ad_date").alias("active_days"),
         ],
     )
-    return with_kpis(totals).select(*keys, *TOTAL_COLS, *KPI_COLS, "first_date", "last_date", "active_days")
+    return ratio_kpis(totals).select(*keys, *TOTAL_COLS, *KPI_COLS, "first_date", "last_date", "active_days")
 
 
 def campaign_spend_stats(ads: AdTables) -> DataFrame:

@@ -295,3 +295,37 @@ def test_dates_ignore_session_time_zone(spark):
         assert one(df.select(ev.utc_date(F.col("ts")).alias("d"))).d == D(2021, 1, 10)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_session_key_separator_keeps_pairs_apart(spark):
+    from campaignlens.operators.aggregates import count_sessions
+    from campaignlens.operators.events import session_keys
+
+    events = _events(
+        spark,
+        [
+            (JAN10, "u1", "session_start", [("ga_session_id", None, 23)], "20210110"),
+            (JAN10, "u12", "session_start", [("ga_session_id", None, 3)], "20210110"),
+            (JAN10, "u9", "session_start", [], "20210110"),
+        ],
+    )
+    plain = count_sessions(session_keys(events).withColumn("g", F.lit(1)), ["g"], "session_key")
+    apart = count_sessions(session_keys(events, "|").withColumn("g", F.lit(1)), ["g"], "session_key")
+    assert (one(plain).sessions, one(apart).sessions) == (1, 2)
+
+
+def test_table_operators_for_tags(spark):
+    from campaignlens.operators.utm import decode_url_column, extract_url_param, normalize_campaign
+
+    df = spark.createDataFrame([("utm_source=fb&utm_campaign=Spring%20Mega+Sale%21xyz",)], "p string")
+    df = normalize_campaign(decode_url_column(extract_url_param(df, "p", "utm_campaign", "raw"), "raw", "decoded"), "raw")
+    r = one(df)
+    assert (r.raw, r.decoded, r.utm_campaign) == ("Spring%20Mega+Sale%21xyz", "Spring Mega Sale!xyz", "spring mega sale!xyz")
+
+
+def test_period_totals_keep_undated_rows_apart(spark):
+    from campaignlens.operators.windows import period_totals
+
+    df = spark.createDataFrame([(D(2021, 1, 3), 1), (D(2021, 1, 4), 2), (None, 5)], "d date, v long")
+    got = {r.week: r.v for r in period_totals(df, "d", "week", [], ["v"]).collect()}
+    assert got == {D(2020, 12, 28): 1, D(2021, 1, 4): 2, None: 5}
