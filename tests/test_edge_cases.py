@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions import events as ev
 from campaignlens.functions import kpi, utm
-from campaignlens.operators.windows import period_pct_change
+from campaignlens.operators.aggregates import count_sessions
+from campaignlens.operators.events import session_keys
+from campaignlens.operators.utm import decode_url_column, extract_url_param, normalize_campaign
+from campaignlens.operators.windows import period_pct_change, period_totals
 from campaignlens.plans import ad_reports, utm_reports, web_reports
 from campaignlens.sources import schemas
 from campaignlens.sources.tables import AdTables
@@ -298,9 +301,6 @@ def test_dates_ignore_session_time_zone(spark):
 
 
 def test_session_key_separator_keeps_pairs_apart(spark):
-    from campaignlens.operators.aggregates import count_sessions
-    from campaignlens.operators.events import session_keys
-
     events = _events(
         spark,
         [
@@ -315,8 +315,6 @@ def test_session_key_separator_keeps_pairs_apart(spark):
 
 
 def test_table_operators_for_tags(spark):
-    from campaignlens.operators.utm import decode_url_column, extract_url_param, normalize_campaign
-
     df = spark.createDataFrame([("utm_source=fb&utm_campaign=Spring%20Mega+Sale%21xyz",)], "p string")
     df = normalize_campaign(decode_url_column(extract_url_param(df, "p", "utm_campaign", "raw"), "raw", "decoded"), "raw")
     r = one(df)
@@ -324,8 +322,6 @@ def test_table_operators_for_tags(spark):
 
 
 def test_period_totals_keep_undated_rows_apart(spark):
-    from campaignlens.operators.windows import period_totals
-
     df = spark.createDataFrame([(D(2021, 1, 3), 1), (D(2021, 1, 4), 2), (None, 5)], "d date, v long")
     got = {r.week: r.v for r in period_totals(df, "d", "week", [], ["v"]).collect()}
     assert got == {D(2020, 12, 28): 1, D(2021, 1, 4): 2, None: 5}

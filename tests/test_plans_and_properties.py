@@ -123,3 +123,15 @@ def test_refresh_manifest_counts_each_report(spark, data_dir):
     assert len(manifest) == 15
     assert manifest["top_campaign_by_romi"] <= 1
     assert manifest["daily_campaign_kpis"] == runs.daily_campaign_kpis(spark, data_dir).count()
+
+
+def test_shard_range_prunes_partitions_of_a_sharded_log(spark, scratch_dir):
+    events = load_events(spark, _sf(spark))
+    folder = f"{scratch_dir}/sharded/web_events.parquet"
+    events.write.mode("errorifexists").partitionBy("table_suffix").parquet(folder)
+    sharded = load_events(spark, f"{scratch_dir}/sharded")
+    report = web_reports.campaign_funnel(sharded)
+    plan = physical_plan(report)
+    assert "PartitionFilters: [isnotnull(table_suffix" in plan
+    flat = web_reports.campaign_funnel(events)
+    assert report.exceptAll(flat).count() == 0 and flat.exceptAll(report).count() == 0
