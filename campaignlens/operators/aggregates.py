@@ -36,10 +36,10 @@ def ratio_kpis(
 ) -> DataFrame:
     """Add CPC, CPM, CTR and ROMI from group sums (exact, NULL on a 0 denominator)."""
     exprs = {
-        "cpc": lambda: kpi.cpc(F.col(spend), F.col(clicks)),
-        "cpm": lambda: kpi.cpm(F.col(spend), F.col(impressions)),
-        "ctr": lambda: kpi.ctr(F.col(clicks), F.col(impressions)),
-        "romi": lambda: kpi.romi(F.col(value), F.col(spend), percent=romi_percent),
+        "cpc": lambda: kpi.cpc(spend, clicks),
+        "cpm": lambda: kpi.cpm(spend, impressions),
+        "ctr": lambda: kpi.ctr(clicks, impressions),
+        "romi": lambda: kpi.romi(value, spend, percent=romi_percent),
     }
     return df.withColumns({name: exprs[name]() for name in which})
 
@@ -70,7 +70,7 @@ def group_stats(df: DataFrame, keys: list, col: str, prefix: str) -> DataFrame:
             F.max(col).alias(f"max_{prefix}"),
             F.min(col).alias(f"min_{prefix}"),
         )
-        .withColumn(f"average_{prefix}", kpi.exact_ratio(F.col("_sum"), F.col("_n")))
+        .withColumn(f"average_{prefix}", kpi.exact_ratio("_sum", "_n"))
         .withColumnRenamed("_n", f"{prefix}_rows")
         .drop("_sum")
     )

@@ -49,9 +49,11 @@ def period_pct_change(
     previous row, with a NULL value, or when the previous value is 0.
     """
     w = _ordered(keys, period)
-    return df.withColumns(
-        {out: kpi.whole_percent_change(F.col(c), F.lag(c).over(w)) for c, out in cols.items()}
-    )
+    prev = {c: f"_prev_{c}" for c in cols}
+    with_prev = df.withColumns({p: F.lag(c).over(w) for c, p in prev.items()})
+    return with_prev.withColumns(
+        {out: kpi.whole_percent_change(c, prev[c]) for c, out in cols.items()}
+    ).drop(*prev.values())
 
 
 def sequence_rows(df: DataFrame, keys: list[str], period: str, out: str = "seq") -> DataFrame:

@@ -103,8 +103,8 @@ def top_adset_by_romi(
     rows = ops.named_ad_rows(ads, google_via_dims=True)
     totals = group_totals(rows, ["campaign_name", "adset_name"], ["spend", "value"])
     kept = filter_groups(totals, F.col("ttl_spend") > min_spend).withColumn(
-        "_romi", kpi.romi(F.col("ttl_value"), F.col("ttl_spend"), percent=True)
-    ).withColumn("romi", kpi.percent_text(F.col("_romi")))
+        "_romi", kpi.romi("ttl_value", "ttl_spend", percent=True)
+    ).withColumn("romi", kpi.percent_text("_romi"))
     rank_by = F.col("_romi") if numeric_order else F.col("romi")
     best = top_k(
         kept,
@@ -139,7 +139,7 @@ def daily_spend_stats(ads: AdTables) -> DataFrame:
 def _platform_romi(ads: AdTables) -> DataFrame:
     rows = ops.zero_fill(ops.platform_rows(ads, cols=["platform", "ad_date", "spend", "value"]), ["spend", "value"])
     totals = group_totals(rows, ["ad_date", "platform"], ["spend", "value"])
-    return totals.withColumn("romi", kpi.romi(F.col("ttl_value"), F.col("ttl_spend"), percent=True))
+    return totals.withColumn("romi", kpi.romi("ttl_value", "ttl_spend", percent=True))
 
 
 def daily_platform_romi(ads: AdTables) -> DataFrame:
@@ -155,7 +155,7 @@ def top_romi_days(ads: AdTables, k: int = 5) -> DataFrame:
         [F.col("romi").desc_nulls_first(), F.col("ad_date").asc_nulls_last(), F.col("platform").asc_nulls_last()],
         k,
     )
-    return best.select("ad_date", "platform", kpi.percent_text(F.col("romi")).alias("romi_percentage"))
+    return best.select("ad_date", "platform", kpi.percent_text("romi").alias("romi_percentage"))
 
 
 def _campaign_rows(ads: AdTables, label: str = "media_source", labels=(ops.FACEBOOK_ADS, ops.GOOGLE_ADS)) -> DataFrame:

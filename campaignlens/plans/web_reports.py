@@ -48,7 +48,7 @@ def _session_rows(events: DataFrame, extra: dict | None = None) -> DataFrame:
 
 def _rates(counts: DataFrame, sessions: str = "user_sessions_count") -> DataFrame:
     return counts.withColumns(
-        {rate: kpi.double_rate_text(F.col(step), F.col(sessions)) for step, rate in RATE_NAMES.items()}
+        {rate: kpi.double_rate_text(step, sessions) for step, rate in RATE_NAMES.items()}
     ).drop(*RATE_NAMES.keys())
 
 
@@ -220,7 +220,7 @@ def landing_page_conversion(
         F.count("session_key").alias("session_count"),
         F.count_if(F.col("converted")).alias("purchase_count"),
     )
-    out = per_page.withColumn("conversion_rate", kpi.double_rate_text(F.col("purchase_count"), F.col("session_count")))
+    out = per_page.withColumn("conversion_rate", kpi.double_rate_text("purchase_count", "session_count"))
     return sort_rows(out, [F.col("session_count").desc(), F.col("page_path").asc_nulls_last()])
 
 

@@ -101,7 +101,7 @@ def funnel_from_facts(facts: DataFrame) -> DataFrame:
     """Campaign funnel shares from stored funnel facts (same result as the batch report)."""
     counts = funnel_counts(facts.dropDuplicates(), FUNNEL_KEYS, "session_key", eops.step_predicates(), "user_sessions_count")
     return counts.withColumns(
-        {rate: kpi.double_rate_text(F.col(step), F.col("user_sessions_count")) for step, rate in RATE_NAMES.items()}
+        {rate: kpi.double_rate_text(step, "user_sessions_count") for step, rate in RATE_NAMES.items()}
     ).drop(*RATE_NAMES.keys())
 
 
@@ -147,7 +147,7 @@ def landing_conversion_from_facts(facts: DataFrame) -> DataFrame:
         F.count_if(F.col("converted")).alias("purchase_count"),
     )
     return per_page.withColumn(
-        "conversion_rate", kpi.double_rate_text(F.col("purchase_count"), F.col("session_count"))
+        "conversion_rate", kpi.double_rate_text("purchase_count", "session_count")
     )
 
 

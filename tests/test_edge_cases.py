@@ -66,14 +66,14 @@ def test_row_guard_drops_rows_but_daily_utm_keeps_them(spark):
 
 def test_exact_rounding_avoids_double_rounding(spark):
     df = spark.createDataFrame([(12346, 10_000_000, 23, 160)], "s long, i long, c long, i2 long")
-    r = one(df.select(kpi.cpm(F.col("s"), F.col("i")).alias("cpm"), kpi.ctr(F.col("c"), F.col("i2")).alias("ctr")))
+    r = one(df.select(kpi.cpm("s", "i").alias("cpm"), kpi.ctr("c", "i2").alias("ctr")))
     assert r.cpm == Decimal("1.23")
     assert r.ctr == Decimal("14.38")
 
 
 def test_rounding_is_half_away_from_zero_for_negatives(spark):
     df = spark.createDataFrame([(-1, 8), (1, 8), (-5, 3), (5, 0), (None, 3)], "n long, d long")
-    got = [r.x for r in df.select(kpi.exact_ratio(F.col("n"), F.col("d")).alias("x")).collect()]
+    got = [r.x for r in df.select(kpi.exact_ratio("n", "d").alias("x")).collect()]
     assert got == [Decimal("-0.13"), Decimal("0.13"), Decimal("-1.67"), None, None]
 
 
@@ -286,7 +286,7 @@ def test_repeated_parameter_fails(spark):
 
 def test_rate_text_formats(spark):
     df = spark.createDataFrame([(1, 2), (1, 8), (1, 3), (0, 5), (3, 0)], "n long, d long")
-    got = [r.t for r in df.select(kpi.double_rate_text(F.col("n"), F.col("d")).alias("t")).collect()]
+    got = [r.t for r in df.select(kpi.double_rate_text("n", "d").alias("t")).collect()]
     assert got == ["50%", "12.5%", "33.33%", "0%", None]
 
 

@@ -7,7 +7,6 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from campaignlens.functions import kpi
 
@@ -35,7 +34,7 @@ pairs = st.lists(
 def test_exact_ratio_matches_fractions(spark, rows):
     df = spark.createDataFrame(rows, "n long, d long")
     for mult in (1, 100, 1000):
-        got = df.select("n", "d", kpi.exact_ratio(F.col("n"), F.col("d"), mult).alias("x")).collect()
+        got = df.select("n", "d", kpi.exact_ratio("n", "d", mult).alias("x")).collect()
         for r in got:
             if r.d == 0:
                 assert r.x is None
@@ -48,5 +47,5 @@ def test_exact_ratio_matches_fractions(spark, rows):
 def test_boundary_cases_on_both_sides_of_the_cheap_path(spark):
     rows = [(10**13 + 5, 2 * 10**13), (1, 200), (3, 200), (-1, 8), (23, 160), (5 * 10**15 + 1, 10**18)]
     df = spark.createDataFrame(rows, "n long, d long")
-    got = [r.x for r in df.select(kpi.exact_ratio(F.col("n"), F.col("d"), 1000).alias("x")).collect()]
+    got = [r.x for r in df.select(kpi.exact_ratio("n", "d", 1000).alias("x")).collect()]
     assert got == [half_away(Fraction(n * 1000, d), 2) for n, d in rows]
