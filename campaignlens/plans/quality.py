@@ -182,3 +182,43 @@ def cross_platform_campaign_identity(ads: AdTables, events: DataFrame) -> DataFr
     joined = per_identifier.join(systems, per_identifier["identity_key"].eqNullSafe(systems["_key"]), "left")
     return joined.select("identity_key", "systems", "system", "identifier", "row_count")
 
+
+
+def campaign_name_variants(ads: AdTables) -> DataFrame:
+    """Campaign names that differ only in case, surrounding spaces or percent-encoding.
+
+    Facebook names come from the campaign dimension by id, Google names are
+    the export's own.  Each exact (platform, name) gets its row count and
+    summed spend (NULL spend skipped; all NULL gives NULL).  Names sharing
+    one loose identity key (decoded, trimmed, lower-cased) but spelled in
+    two or more ways are returned, one row per spelling and platform, with
+    the number of spellings under the key, so spend split across spellings
+    can be merged or fixed at the source.
+
+    Facebook facts are summed per campaign id before the dimension join, so
+    the join sees one row per id however many delivery rows it has.
+    """
+    per_id = ads.fb.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("spend").alias("ttl_spend")
+    )
+    fb = ops.enrich_by_id(per_id, ads.campaigns, "campaign_id").select(
+        F.lit(ops.FACEBOOK).alias("platform"), "campaign_name", "row_count", "ttl_spend"
+    )
+    google = ads.google.groupBy("campaign_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("spend").alias("ttl_spend")
+    ).select(F.lit(ops.GOOGLE).alias("platform"), "campaign_name", "row_count", "ttl_spend")
+    per_name = (
+        ops.union_sources(fb, google)
+        .where(F.col("campaign_name").isNotNull())
+        .groupBy("platform", "campaign_name")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("ttl_spend").alias("ttl_spend"))
+        .withColumn("identity_key", _identity_key(F.col("campaign_name")))
+        .where(F.col("identity_key").isNotNull())
+    )
+    spellings = (
+        per_name.groupBy(F.col("identity_key").alias("_key"))
+        .agg(F.count_distinct("campaign_name").alias("variants"))
+        .where(F.col("variants") > 1)
+    )
+    joined = per_name.join(spellings, per_name["identity_key"] == spellings["_key"], "inner")
+    return joined.select("identity_key", "variants", "platform", "campaign_name", "row_count", "ttl_spend")

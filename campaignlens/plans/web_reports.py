@@ -25,7 +25,7 @@ from campaignlens.operators.windows import period_start
 from campaignlens.sources.tables import scan_event_shards
 
 YEAR_2021 = ("20210101", "20211231")
-# The purchase shards of the original landing-page report: the lower bound
+# The purchase shards of the standard landing-page report: the lower bound
 # has seven digits, so as text it admits shards 20201010 to 20201231.
 LATE_2020_PURCHASES = ("2020101", "20201231")
 
@@ -206,7 +206,7 @@ def landing_page_conversion(
 
     Starts are ``session_start`` events in ``session_range``; a start
     converts when a purchase in ``purchase_range`` has the same key, at
-    any time.  The default purchase range is the original report's:
+    any time.  The default purchase range is the standard report's:
     ``'2020101'``..``'20201231'``, late 2020, so almost nothing converts.
     ``purchase_range=None`` uses the session range.  Sorted by sessions.
     """
@@ -229,6 +229,36 @@ def landing_page_conversion_aligned(events: DataFrame, site_prefix: str) -> Data
     return landing_page_conversion(events, site_prefix, YEAR_2021, None)
 
 
+def session_landing_campaign_kpis(
+    events: DataFrame, site_prefix: str, shard_range: tuple[str, str] = YEAR_2021
+) -> DataFrame:
+    """Landing-page conversion split by the campaign parameter of the session's start.
+
+    Per (landing path, ``campaign`` parameter of the ``session_start``
+    event): distinct sessions starting there, how many of them have a
+    purchase with the same key in the same shard range, and the rate.  A
+    session whose starts carry several paths or campaigns counts in each.
+    Sorted by sessions, then path and campaign.
+    """
+    rows = scan_event_shards(events, *shard_range)
+    starts = eops.filter_events(rows, ["session_start"]).select(
+        ev.session_key().alias("session_key"),
+        ev.event_param("page_location", "string_value").alias("page_location"),
+        ev.event_param("campaign", "string_value").alias("campaign"),
+    )
+    starts = eops.landing_paths(starts, site_prefix).select("session_key", "page_path", "campaign").distinct()
+    purchases = eops.filter_events(rows, ["purchase"]).select(ev.session_key().alias("session_key"))
+    marked = eops.attribute_sessions(starts, purchases)
+    per_group = marked.groupBy("page_path", "campaign").agg(
+        F.count("session_key").alias("session_count"),
+        F.count_if(F.col("converted")).alias("purchase_count"),
+    )
+    out = per_group.withColumn("conversion_rate", kpi.double_rate_text("purchase_count", "session_count"))
+    return sort_rows(
+        out,
+        [F.col("session_count").desc(), F.col("page_path").asc_nulls_last(), F.col("campaign").asc_nulls_last()],
+    )
+
 def session_purchase_attribution(
     events: DataFrame, site_prefix: str, shard_range: tuple[str, str] = YEAR_2021
 ) -> DataFrame:

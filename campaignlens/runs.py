@@ -207,6 +207,14 @@ def session_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFram
     return web_reports.session_purchase_attribution(load_events(spark, data_dir), SITE_PREFIX)
 
 
+def session_landing_campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web_reports.session_landing_campaign_kpis(load_events(spark, data_dir), SITE_PREFIX)
+
+
+def campaign_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.campaign_name_variants(load_ads(spark, data_dir))
+
+
 def funnel_by_landing_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_reports.funnel_by_landing_page(load_events(spark, data_dir), SITE_PREFIX)
 

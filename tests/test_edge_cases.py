@@ -20,6 +20,7 @@ from campaignlens.operators.windows import period_pct_change, period_totals
 from campaignlens.plans import ad_reports, utm_reports, web_reports
 from campaignlens.sources import schemas
 from campaignlens.sources.tables import AdTables
+from tests.brute import python_decode
 
 D = dt.date
 
@@ -151,35 +152,13 @@ def test_monthly_rule_never_decodes(spark):
     assert one(df.select(utm.normalize_tag(utm.raw_campaign(F.col("p")), None).alias("t"))).t == "abcdefghij%20kl"
 
 
-def _python_decode(tag):
-    """Brute-force reference decoder: '+' to space, %XX bytes as UTF-8, malformed escape gives None."""
-    out, i = bytearray(), 0
-    raw = tag.encode("utf-8")
-    hexdigits = b"0123456789abcdefABCDEF"
-    while i < len(raw):
-        ch = raw[i : i + 1]
-        if ch == b"%":
-            pair = raw[i + 1 : i + 3]
-            if len(pair) < 2 or any(c not in hexdigits for c in pair):
-                return None
-            out.append(int(pair, 16))
-            i += 3
-        elif ch == b"+":
-            out += b" "
-            i += 1
-        else:
-            out += ch
-            i += 1
-    return out.decode("utf-8", errors="replace")
-
-
 @pytest.mark.parametrize(
     "tag",
     ["a%20b", "Spring%20Mega+Sale", "%D0%90%D0%BA%D1%86%D1%96%D1%8F", "x%zz", "x%", "x%4", "plain", "caf%C3%A9", "%25"],
 )
 def test_decode_matches_brute_force(spark, tag):
     df = spark.createDataFrame([(tag,)], "t string")
-    assert one(df.select(utm.decode_tag(F.col("t")).alias("d"))).d == _python_decode(tag)
+    assert one(df.select(utm.decode_tag(F.col("t")).alias("d"))).d == python_decode(tag)
 
 
 def test_month_over_month_change(spark):
