@@ -63,9 +63,11 @@ def unified_ad_facts(ads: AdTables) -> DataFrame:
 
 
 def _by_partition(df: DataFrame, col: str) -> DataFrame:
-    # Cluster rows by the output partition so files per partition stay few;
-    # adaptive execution splits a partition value that holds too many rows.
-    return df.repartition(col)
+    # Cluster rows by the output partition so files per partition stay few.
+    # A rebalance (unlike a plain repartition) lets adaptive execution split
+    # a partition value that holds too many rows over several tasks and
+    # merge small ones, so one huge day never lands in a single writer.
+    return df.hint("rebalance", col)
 
 
 def write_unified_ad_facts(ads: AdTables, base: str) -> str:
