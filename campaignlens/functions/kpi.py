@@ -5,9 +5,11 @@ decimal or double quotient rounds twice (once to the quotient's scale,
 once to the report's), which goes wrong near half-cent boundaries when the
 denominator is large.  Instead we round in integers:
 
-    round(n / d, p) == sign(n / d) * ((2 * |n| * 10**p + |d|) div (2 * |d|)) / 10**p
+    round(n / d, p) == sign(n / d) * floor((2 * |n| * 10**p + |d|) / (2 * |d|)) / 10**p
 
-computed on ``decimal(38,0)`` with Spark's integral ``div``.  Everything is
+computed on ``decimal(38,0)``, where ``floor(a / b)`` is taken exactly as
+``(a - a % b) / b``.  A KPI too large for its ``decimal(18, p)`` type is
+NULL rather than an error that would stop the whole report.  Everything is
 a JVM expression, so it stays inside whole-stage code generation.
 
 Each KPI is written as one Spark SQL expression over column names and
@@ -34,26 +36,30 @@ def ident(name: str) -> str:
 def rounded_units_sql(num: str, den: str, places: int = 2) -> str:
     """SQL for ``round(num / den, places)`` half away from zero, counted in 10**-places.
 
-    ``num`` and ``den`` are SQL expressions.  The result is a long; NULL
-    when either side is NULL or ``den`` is 0.
+    ``num`` and ``den`` are SQL expressions.  The result is a
+    ``decimal(38,0)``; NULL when either side is NULL or ``den`` is 0.
     """
     n = f"CAST({num} AS {_WIDE})"
     d = f"CAST({den} AS {_WIDE})"
     b = f"abs(nullif({d}, CAST(0 AS {_WIDE})))"
-    magnitude = f"((abs({n}) * CAST({2 * 10**places} AS {_WIDE}) + {b}) div ({b} * CAST(2 AS {_WIDE})))"
+    top = f"(abs({n}) * CAST({2 * 10**places} AS {_WIDE}) + {b})"
+    bottom = f"({b} * CAST(2 AS {_WIDE}))"
+    # The remainder makes the division exact, so no rounding can creep in.
+    magnitude = f"CAST(({top} - {top} % {bottom}) / {bottom} AS {_WIDE})"
     # One magnitude times a sign keeps the generated code small.
     return f"({magnitude} * CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
 
 
 def _units_to_decimal_sql(units: str, places: int) -> str:
     step = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
-    return f"CAST(CAST({units} AS DECIMAL(18,0)) * {step}BD AS DECIMAL(18,{places}))"
+    return f"try_cast({units} * {step}BD AS DECIMAL(18,{places}))"
 
 
 def exact_ratio_sql(num: str, den: str, multiplier: int = 1, places: int = 2) -> str:
     """SQL for ``round(num * multiplier / den, places)`` half away from zero, as ``decimal(18, places)``.
 
-    NULL when the denominator is 0 or NULL, or the numerator is NULL.
+    NULL when the denominator is 0 or NULL, the numerator is NULL, or the
+    result does not fit ``decimal(18, places)``.
 
     Spark's decimal division keeps ``scale`` digits (set by the operand
     types).  A ratio n/d that is not exactly on a rounding boundary lies at
@@ -69,7 +75,7 @@ def exact_ratio_sql(num: str, den: str, multiplier: int = 1, places: int = 2) ->
         precision = 20 + digits + 1
     d = f"CAST({den} AS DECIMAL(19,0))"
     scale = 38 - precision
-    native = f"CAST(round(try_divide({n}, {d}), {places}) AS DECIMAL(18,{places}))"
+    native = f"try_cast(round(try_divide({n}, {d}), {places}) AS DECIMAL(18,{places}))"
     wide = _units_to_decimal_sql(rounded_units_sql(n, d, places), places)
     return f"CASE WHEN abs({d}) < {10 ** (scale - places)} THEN {native} ELSE {wide} END"
 

@@ -42,6 +42,21 @@ def test_exact_ratio_matches_fractions(spark, rows):
             want = half_away(Fraction(r.n * mult, r.d), 2)
             if abs(want) < Decimal(10) ** 16:
                 assert r.x == want, (mult, r.n, r.d)
+            else:
+                # Too large for decimal(18,2): NULL instead of an error.
+                assert r.x is None, (mult, r.n, r.d)
+
+
+def test_out_of_range_ratio_is_null_not_an_error(spark):
+    df = spark.createDataFrame([(10**13, 1), (10**13, 10**17), (-(10**13), 1)], "n long, d long")
+    got = [r.x for r in df.select(kpi.exact_ratio("n", "d", 1000).alias("x")).collect()]
+    assert got == [None, Decimal("0.10"), None]
+
+
+def test_huge_percent_change_is_exact_text(spark):
+    df = spark.createDataFrame([(Decimal("99999999999999.99"), Decimal("0.01"))], "c decimal(18,2), p decimal(18,2)")
+    got = df.select(kpi.whole_percent_change("c", "p").alias("t")).collect()[0].t
+    assert got == str(round(Fraction(9999999999999999 - 1, 1) * 100)) + "%"
 
 
 def test_boundary_cases_on_both_sides_of_the_cheap_path(spark):
