@@ -5,20 +5,23 @@ re-deliveries land there) with the declared schema and keeps its result
 current.  State lives in the query's checkpoint folder, so a restarted
 query resumes where it stopped.  Two shapes are used:
 
-* **Deduplicating streams** (``dropDuplicates``) append new distinct rows
-  to a Parquet file sink, which is exactly-once through its own commit log.
-  The funnel and landing-page jobs keep only the distinct
-  (group, session, step) facts this way and compute shares with a small
-  batch query over the sink, because distinct counts are not streaming
-  aggregates.
+* **Fact streams** (funnel, landing pages) keep no state at all: each
+  micro-batch drops its own repeated (group, session, step) facts and
+  writes them into a folder named after its batch id.  Readers drop
+  repeats across batches when they compute the shares with a small batch
+  query over the facts (distinct counts are not streaming aggregates), and
+  a replayed batch overwrites its own folder, so nothing is counted twice.
+* **The deduplicating stream** (``dropDuplicates``) appends new distinct
+  events to a Parquet file sink, which is exactly-once through its own
+  commit log; its state holds every distinct event seen.
 * **Aggregating streams** emit changed groups each micro-batch (update
   mode) through ``foreachBatch``; each change row carries its batch id and
   the current view keeps the newest row per key.  A replayed batch writes
   identical rows, so replays never double-count.
 
 No watermark is set, so events arriving any number of days late are
-still counted; the price is state that grows with the distinct keys (facts,
-sessions), spread over the state store partitions.
+still counted; the price is state that grows with the distinct keys of the
+deduplicating and session streams, spread over the state store partitions.
 """
 
 from __future__ import annotations
@@ -57,6 +60,22 @@ def _await(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
+def _append_batch_facts(rows: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Write each micro-batch's distinct rows to ``sink_dir/batch_id=<id>``, keeping no state."""
+    root = sink_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates().write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(write)
+    return _await(_run(writer, checkpoint_dir, available_now), available_now)
+
+
+def read_facts(spark: SparkSession, sink_dir: str, columns: list[str]) -> DataFrame:
+    """Facts written by a fact stream, every batch, without the batch id."""
+    return spark.read.parquet(sink_dir).select(*columns)
+
+
 def _append_distinct(rows: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool, partition_by=None):
     writer = rows.writeStream.format("parquet").option("path", sink_dir).outputMode("append")
     if partition_by:
@@ -67,10 +86,11 @@ def _append_distinct(rows: DataFrame, sink_dir: str, checkpoint_dir: str, availa
 # Campaign funnel
 
 FUNNEL_KEYS = ["event_date", "campaign", "source", "medium"]
+FUNNEL_FACT_COLUMNS = [*FUNNEL_KEYS, "session_key", "event_name"]
 
 
 def funnel_facts(events: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Distinct (group, session, event name) facts of the funnel events in a shard range."""
+    """(group, session, event name) facts of the funnel events in a shard range, repeats kept."""
     rows = eops.filter_events(events.where(shard_between(start, end)), eops.FUNNEL_EVENTS)
     return rows.select(
         ev.utc_date().alias("event_date"),
@@ -79,7 +99,7 @@ def funnel_facts(events: DataFrame, start: str | None, end: str | None) -> DataF
         F.col("traffic_source.medium").alias("medium"),
         ev.session_key().alias("session_key"),
         "event_name",
-    ).dropDuplicates()
+    )
 
 
 def start_funnel_stream(
@@ -92,9 +112,13 @@ def start_funnel_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the distinct funnel facts current as event files arrive."""
+    """Keep the funnel facts current as event files arrive (read them with :func:`read_funnel_facts`)."""
     facts = funnel_facts(read_event_stream(spark, source_dir, max_files_per_trigger), start, end)
-    return _append_distinct(facts, sink_dir, checkpoint_dir, available_now)
+    return _append_batch_facts(facts, sink_dir, checkpoint_dir, available_now)
+
+
+def read_funnel_facts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return read_facts(spark, sink_dir, FUNNEL_FACT_COLUMNS)
 
 
 def funnel_from_facts(facts: DataFrame) -> DataFrame:
@@ -108,8 +132,11 @@ def funnel_from_facts(facts: DataFrame) -> DataFrame:
 # Landing page conversion
 
 
+LANDING_FACT_COLUMNS = ["kind", "session_key", "page_path"]
+
+
 def landing_facts(events: DataFrame, site_prefix: str, start: str | None, end: str | None) -> DataFrame:
-    """Distinct (kind, session key, page path): starts with their landing path, purchases."""
+    """(kind, session key, page path) facts: starts with their landing path, purchases; repeats kept."""
     rows = eops.filter_events(events.where(shard_between(start, end)), ["session_start", "purchase"])
     return rows.select(
         F.when(F.col("event_name") == "purchase", "purchase").otherwise("start").alias("kind"),
@@ -118,7 +145,7 @@ def landing_facts(events: DataFrame, site_prefix: str, start: str | None, end: s
             F.col("event_name") == "session_start",
             ev.page_path(ev.event_param("page_location", "string_value"), site_prefix),
         ).alias("page_path"),
-    ).dropDuplicates()
+    )
 
 
 def start_landing_stream(
@@ -132,8 +159,13 @@ def start_landing_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Keep the landing facts current as event files arrive (read them with :func:`read_landing_facts`)."""
     facts = landing_facts(read_event_stream(spark, source_dir, max_files_per_trigger), site_prefix, start, end)
-    return _append_distinct(facts, sink_dir, checkpoint_dir, available_now)
+    return _append_batch_facts(facts, sink_dir, checkpoint_dir, available_now)
+
+
+def read_landing_facts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return read_facts(spark, sink_dir, LANDING_FACT_COLUMNS)
 
 
 def landing_conversion_from_facts(facts: DataFrame) -> DataFrame:
