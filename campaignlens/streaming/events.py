@@ -13,7 +13,9 @@ query resumes where it stopped.  Two shapes are used:
   a replayed batch overwrites its own folder, so nothing is counted twice.
 * **The deduplicating stream** (``dropDuplicates``) appends new distinct
   events to a Parquet file sink, which is exactly-once through its own
-  commit log; its state holds every distinct event seen.
+  commit log.  Its state holds a 32-byte SHA-256 digest per distinct event
+  rather than the event itself (parameter arrays included), so it stays a
+  small fraction of the log's size.
 * **Aggregating streams** emit changed groups each micro-batch (update
   mode) through ``foreachBatch``; each change row carries its batch id and
   the current view keeps the newest row per key.  A replayed batch writes
@@ -26,7 +28,7 @@ deduplicating and session streams, spread over the state store partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -196,11 +198,23 @@ def start_event_dedup_stream(
 ) -> StreamingQuery:
     """Emit every distinct event once, whenever its repeats arrive.
 
-    The deduplication key is the whole row; its state holds each distinct
-    row seen so far.
+    Events are equal when every column, the whole parameter array included,
+    is equal.  The state keeps the :func:`event_digest` of each distinct
+    event seen so far; two different events would only merge if their
+    SHA-256 digests collided.
     """
     events = read_event_stream(spark, source_dir, max_files_per_trigger)
-    return _append_distinct(events.dropDuplicates(), sink_dir, checkpoint_dir, available_now, ["table_suffix"])
+    distinct = events.withColumn("_digest", event_digest()).dropDuplicates(["_digest"]).drop("_digest")
+    return _append_distinct(distinct, sink_dir, checkpoint_dir, available_now, ["table_suffix"])
+
+
+def event_digest() -> Column:
+    """SHA-256 (32 bytes) of the whole event written as JSON; equal events give equal digests.
+
+    The schema is fixed, so the JSON text differs whenever any value does.
+    """
+    row = F.struct(*[F.col(c) for c in WEB_EVENTS.fieldNames()])
+    return F.unhex(F.sha2(F.to_json(row), 256))
 
 
 def read_deduped(spark: SparkSession, sink_dir: str) -> DataFrame:

@@ -41,3 +41,17 @@ def test_landing_stream_keeps_no_state_and_equals_batch(spark, scratch_dir):
     streamed = event_streams.landing_conversion_from_facts(event_streams.read_landing_facts(spark, f"{root}/facts"))
     want = web_reports.landing_page_conversion_aligned(events, SITE_PREFIX)
     assert _sorted_rows(streamed) == _sorted_rows(want)
+
+
+def test_digests_separate_every_distinct_event(spark):
+    events = load_events(spark, os.path.join(data_root(), "odd"))
+    keyed = events.withColumn("_digest", event_streams.event_digest())
+    assert keyed.select("_digest").distinct().count() == events.distinct().count()
+
+
+def test_dedup_stream_equals_distinct_events(spark, scratch_dir):
+    events, files, root = _source(spark, scratch_dir)
+    event_streams.start_event_dedup_stream(spark, files, f"{root}/deduped", f"{root}/checkpoint")
+    streamed = event_streams.read_deduped(spark, f"{root}/deduped")
+    assert streamed.count() == events.distinct().count()
+    assert streamed.exceptAll(events.distinct()).count() == 0
