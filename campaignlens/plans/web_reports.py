@@ -304,12 +304,28 @@ def daily_sessions_users(events: DataFrame) -> DataFrame:
     per_session = rows.groupBy("event_date", "user_pseudo_id", "session_key").agg(
         F.count(F.lit(1)).alias("events"), F.bool_or(F.col("event_name") == "purchase").alias("purchased")
     )
-    return per_session.groupBy("event_date").agg(
-        F.count_distinct("user_pseudo_id").alias("users"),
-        F.count_distinct("session_key").alias("sessions"),
-        F.count_distinct(F.when(F.col("purchased"), F.col("session_key"))).alias("purchase_sessions"),
-        F.sum("events").alias("events"),
+    # Sessions and visitors are counted by two narrow aggregations of those
+    # rows rather than three COUNT(DISTINCT)s, which Spark would plan as an
+    # Expand that copies every row three times before the shuffle.
+    sessions = (
+        per_session.groupBy("event_date", "session_key")
+        .agg(F.sum("events").alias("events"), F.bool_or("purchased").alias("purchased"))
+        .groupBy("event_date")
+        .agg(
+            F.count("session_key").alias("sessions"),
+            F.count_if(F.col("session_key").isNotNull() & F.col("purchased")).alias("purchase_sessions"),
+            F.sum("events").alias("events"),
+        )
+    )
+    users = (
+        per_session.select("event_date", "user_pseudo_id")
+        .distinct()
+        .groupBy(F.col("event_date").alias("_date"))
+        .agg(F.count("user_pseudo_id").alias("users"))
     )
+    # One row per date on each side.
+    joined = sessions.join(users, sessions["event_date"].eqNullSafe(users["_date"]), "inner")
+    return joined.select("event_date", "users", "sessions", "purchase_sessions", "events")
 
 
 def approx_daily_unique_users(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:

@@ -17,7 +17,7 @@ REPORTS = [
     "top_campaign_week", "top_reach_growth", "longest_adset_streaks", "event_extract", "campaign_funnel",
     "landing_page_conversion", "funnel_by_event_campaign", "session_summary", "user_summary",
     "event_quality_profile", "ad_fact_quality_profile", "cross_platform_campaign_identity",
-    "campaign_name_variants", "session_landing_campaign_kpis",
+    "campaign_name_variants", "session_landing_campaign_kpis", "daily_sessions_users",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "Expand"]
