@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,8 +183,12 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     The text is the encoded one, but for ``▁``, which reads as a space.  NULL ids
     give an empty text.
     """
-    return map_rows(
-        encoded.select("doc_id", "token_ids"),
-        lambda docs, tokens: (docs, tokens, [decoder(model_file)(ids or []) for ids in tokens]),
-        "doc_id long, token_ids array<int>, text string",
-    )
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Ids become Python objects one document at a time: a batch of long documents has millions.
+            found = [decoder(model_file)(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], ["doc_id", "token_ids", "text"])
+
+    ids = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
+    return ids.mapInArrow(texts, "doc_id long, token_ids array<int>, text string")
