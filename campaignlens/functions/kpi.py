@@ -52,14 +52,15 @@ def rounded_units_sql(num: str, den: str, places: int = 2) -> str:
 
 def _units_to_decimal_sql(units: str, places: int) -> str:
     step = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
-    return f"try_cast({units} * {step}BD AS DECIMAL(18,{places}))"
+    return f"CAST({units} * {step}BD AS DECIMAL(18,{places}))"
 
 
 def exact_ratio_sql(num: str, den: str, multiplier: int = 1, places: int = 2) -> str:
     """SQL for ``round(num * multiplier / den, places)`` half away from zero, as ``decimal(18, places)``.
 
-    NULL when the denominator is 0 or NULL, the numerator is NULL, or the
-    result does not fit ``decimal(18, places)``.
+    NULL when the denominator is 0 or NULL, or the numerator is NULL.  A result
+    that does not fit ``decimal(18, places)`` stops the job with Spark's error for
+    numbers out of range.
 
     Spark's decimal division keeps ``scale`` digits (set by the operand
     types).  A ratio n/d that is not exactly on a rounding boundary lies at
@@ -75,7 +76,7 @@ def exact_ratio_sql(num: str, den: str, multiplier: int = 1, places: int = 2) ->
         precision = 20 + digits + 1
     d = f"CAST({den} AS DECIMAL(19,0))"
     scale = 38 - precision
-    native = f"try_cast(round(try_divide({n}, {d}), {places}) AS DECIMAL(18,{places}))"
+    native = f"CAST(round(try_divide({n}, {d}), {places}) AS DECIMAL(18,{places}))"
     wide = _units_to_decimal_sql(rounded_units_sql(n, d, places), places)
     return f"CASE WHEN abs({d}) < {10 ** (scale - places)} THEN {native} ELSE {wide} END"
 

@@ -38,7 +38,8 @@ def decode_tag(tag: Column) -> Column:
     (invalid sequences give U+FFFD).  A ``%`` without two hex digits after
     it makes the whole result NULL.
     """
-    return F.try_url_decode(tag)
+    malformed = tag.rlike("%(?![0-9A-Fa-f]{2})")
+    return F.when(~malformed, F.try_url_decode(tag))
 
 
 def normalize_tag(tag: Column, decode_over: int | None = DEFAULT_DECODE_OVER) -> Column:

@@ -54,12 +54,14 @@ def enrich_by_id(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 def enrich_by_name(fact: DataFrame, dim: DataFrame, name: str) -> DataFrame:
     """Replace ``fact[name]`` by the dimension's equal name (exact match).
 
-    A name missing from the dimension becomes NULL; a name listed n times
-    gives n copies.  Only the dimension's copy of the name is kept.
+    A name missing from the dimension becomes NULL.  A name listed n times counts
+    n-fold: the row's measures are multiplied, which leaves sums as n copies of the
+    row would, without the copies.
     """
-    names = dim.select(F.col(name).alias("_dim_name"))
-    joined = fact.join(names, fact[name] == names["_dim_name"], "left")
-    return joined.drop(name).withColumnRenamed("_dim_name", name)
+    names = dim.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("_copies")).withColumn("_known", F.col(name))
+    joined = fact.join(names, name, "left").withColumn(name, F.col("_known"))
+    times = F.coalesce("_copies", F.lit(1))
+    return joined.withColumns({m: F.col(m) * times for m in MEASURES}).drop("_copies", "_known")
 
 
 def union_sources(*dfs: DataFrame) -> DataFrame:
@@ -115,7 +117,8 @@ def named_ad_rows(
 
     Facebook rows take ``campaign_name`` / ``adset_name`` from the
     dimensions by id.  Google rows keep their own names, or with
-    ``google_via_dims=True`` swap them for the equal dimension names.
+    ``google_via_dims=True`` swap them for the equal dimension names; then only
+    sums of their measures are meaningful, see :func:`enrich_by_name`.
     Only the requested names are joined.
     """
     fb = ads.fb

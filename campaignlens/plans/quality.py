@@ -141,8 +141,8 @@ def event_quality_profile(events: DataFrame) -> DataFrame:
 
 def _identity_key(name: Column) -> Column:
     """Loose campaign identity: decoded when it decodes cleanly, trimmed, lower-cased."""
-    decoded = F.coalesce(F.try_url_decode(name), name)
-    return F.nullif(F.lower(F.trim(decoded)), F.lit(""))
+    decoded = F.coalesce(utm.decode_tag(name), name)
+    return F.nullif(F.lower(F.regexp_replace(decoded, r"^\s+|\s+$", "")), F.lit(""))
 
 
 def cross_platform_campaign_identity(ads: AdTables, events: DataFrame) -> DataFrame:

@@ -87,43 +87,6 @@ GROUP BY 1, 2
 """
 
 
-def _landing(purchase_lo: str, purchase_hi: str) -> str:
-    return f"""
-WITH s AS (
-    SELECT session_key, replace(page_location, '{SITE_PREFIX}', '') AS page_path
-    FROM ({_FLAT}) f WHERE {_Y2021} AND event_name = 'session_start'
-), p AS (
-    SELECT DISTINCT session_key FROM ({_FLAT}) f
-    WHERE table_suffix BETWEEN '{purchase_lo}' AND '{purchase_hi}' AND event_name = 'purchase'
-      AND session_key IS NOT NULL
-)
-SELECT s.page_path, count(DISTINCT s.session_key) AS session_count,
-       count(DISTINCT p.session_key) AS purchase_count,
-       {rate_text('count(DISTINCT p.session_key)', 'count(DISTINCT s.session_key)')} AS conversion_rate
-FROM s LEFT JOIN p ON p.session_key = s.session_key
-GROUP BY s.page_path
-ORDER BY session_count DESC
-"""
-
-
-LANDING_PAGE_CONVERSION = _landing("2020101", "20201231")
-LANDING_PAGE_CONVERSION_ALIGNED = _landing("20210101", "20211231")
-
-SESSION_LANDING_CAMPAIGN_KPIS = f"""
-WITH s AS (
-    SELECT session_key, replace(page_location, '{SITE_PREFIX}', '') AS page_path, campaign_param AS campaign
-    FROM ({_FLAT}) f WHERE {_Y2021} AND event_name = 'session_start'
-), p AS (
-    SELECT DISTINCT session_key FROM ({_FLAT}) f
-    WHERE {_Y2021} AND event_name = 'purchase' AND session_key IS NOT NULL
-)
-SELECT s.page_path, s.campaign, count(DISTINCT s.session_key) AS session_count,
-       count(DISTINCT p.session_key) AS purchase_count,
-       {rate_text('count(DISTINCT p.session_key)', 'count(DISTINCT s.session_key)')} AS conversion_rate
-FROM s LEFT JOIN p ON p.session_key = s.session_key
-GROUP BY s.page_path, s.campaign
-"""
-
 SESSION_PURCHASE_ATTRIBUTION = f"""
 WITH s AS (
     SELECT DISTINCT session_key, replace(page_location, '{SITE_PREFIX}', '') AS page_path

@@ -292,9 +292,13 @@ def flatten_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return committed.read_committed(spark, base, schema=schema).select(*jobs.FLAT_EVENT_COLUMNS)
 
 
+REFRESH_INPUTS = ("fb_ads_daily", "google_ads_daily", "fb_campaign_dim", "fb_adset_dim", "web_events")
+
+
 def report_refresh_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    refresh = committed.new_attempt("refresh").split("/")[-1]
-    base = committed.work_dir(spark, f"report_refresh/{refresh}")
+    """Refresh all reports; a run over the same files resumes where the last one stopped."""
+    inputs = committed.fingerprint(spark, [f"{data_dir}/{table}.parquet" for table in REFRESH_INPUTS])
+    base = committed.work_dir(spark, f"report_refresh/{inputs}")
     return jobs.refresh_reports(spark, data_dir, base, MARKETING_REPORTS)
 
 

@@ -11,6 +11,7 @@ API, so the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -89,6 +90,18 @@ def read_committed(spark: SparkSession, base: str, part: str = "data", schema=No
     return reader.parquet(f"{attempt}/{part}")
 
 
+def fingerprint(spark: SparkSession, tables: list[str]) -> str:
+    """A short name for the state of some tables: it changes when any of their files does."""
+    found = []
+    for table in tables:
+        fs, path = _fs(spark, table)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:24]
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for ``name`` under the cluster's shared ``spark.checkpoint.dir``.
 

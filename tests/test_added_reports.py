@@ -17,7 +17,7 @@ from tests.brute import python_decode
 
 def identity_key(name: str) -> str | None:
     decoded = python_decode(name)
-    key = (name if decoded is None else decoded).strip(" ").lower()
+    key = (name if decoded is None else decoded).strip(" \t\n\x0b\f\r").lower()
     return key or None
 
 

@@ -19,10 +19,7 @@ CASES = {
     "funnel_by_country": web_reports_sql.FUNNEL_BY_COUNTRY,
     "monthly_campaign_funnel": web_reports_sql.MONTHLY_CAMPAIGN_FUNNEL,
     "funnel_by_event_campaign": web_reports_sql.FUNNEL_BY_EVENT_CAMPAIGN,
-    "landing_page_conversion": web_reports_sql.LANDING_PAGE_CONVERSION,
-    "landing_page_conversion_aligned": web_reports_sql.LANDING_PAGE_CONVERSION_ALIGNED,
     "session_purchase_attribution": web_reports_sql.SESSION_PURCHASE_ATTRIBUTION,
-    "session_landing_campaign_kpis": web_reports_sql.SESSION_LANDING_CAMPAIGN_KPIS,
     "funnel_by_landing_page": web_reports_sql.FUNNEL_BY_LANDING_PAGE,
     "daily_sessions_users": web_reports_sql.DAILY_SESSIONS_USERS,
     "user_summary": web_reports_sql.USER_SUMMARY,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -29,28 +30,25 @@ pairs = st.lists(
 )
 
 
+def in_range(n: int, d: int) -> bool:
+    """Whether a ratio fits the KPI type even in thousandths."""
+    return d == 0 or abs(Fraction(n * 1000, d)) < 10**16 - 1
+
+
 @settings(max_examples=5, deadline=None)
 @given(pairs)
 def test_exact_ratio_matches_fractions(spark, rows):
-    df = spark.createDataFrame(rows, "n long, d long")
+    df = spark.createDataFrame([row for row in rows if in_range(*row)] or [(1, 1)], "n long, d long")
     for mult in (1, 100, 1000):
-        got = df.select("n", "d", kpi.exact_ratio("n", "d", mult).alias("x")).collect()
-        for r in got:
-            if r.d == 0:
-                assert r.x is None
-                continue
-            want = half_away(Fraction(r.n * mult, r.d), 2)
-            if abs(want) < Decimal(10) ** 16:
-                assert r.x == want, (mult, r.n, r.d)
-            else:
-                # Too large for decimal(18,2): NULL instead of an error.
-                assert r.x is None, (mult, r.n, r.d)
-
-
-def test_out_of_range_ratio_is_null_not_an_error(spark):
-    df = spark.createDataFrame([(10**13, 1), (10**13, 10**17), (-(10**13), 1)], "n long, d long")
-    got = [r.x for r in df.select(kpi.exact_ratio("n", "d", 1000).alias("x")).collect()]
-    assert got == [None, Decimal("0.10"), None]
+        for r in df.select("n", "d", kpi.exact_ratio("n", "d", mult).alias("x")).collect():
+            assert r.x == (half_away(Fraction(r.n * mult, r.d), 2) if r.d else None), (mult, r.n, r.d)
+
+
+@pytest.mark.parametrize("row", [(10**14, 1), (-(10**14), 1)])
+def test_out_of_range_ratio_stops_the_job(spark, row):
+    df = spark.createDataFrame([row], "n long, d long")
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        df.select(kpi.exact_ratio("n", "d", 1000)).collect()
 
 
 def test_huge_percent_change_is_exact_text(spark):
