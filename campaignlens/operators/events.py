@@ -85,15 +85,8 @@ def attribute_sessions(starts: DataFrame, conversions: DataFrame, key: str = "se
 
     A fact-to-fact join with no time condition.  Conversions are reduced to
     distinct keys first, so repeat purchases cannot fan out the starts.
-    Rows with a NULL key skip the join (converted is NULL): sending them
-    through it would hash every NULL key into a single task.
+    ``converted`` is NULL for rows without a key.
     """
-    converted_keys = (
-        conversions.where(F.col(key).isNotNull()).select(key).distinct().withColumn("converted", F.lit(True))
-    )
-    keyed = starts.where(F.col(key).isNotNull())
-    unkeyed = starts.where(F.col(key).isNull()).withColumn("converted", F.lit(None).cast("boolean"))
-    joined = keyed.join(converted_keys, on=key, how="left").withColumn(
-        "converted", F.coalesce(F.col("converted"), F.lit(False))
-    )
-    return joined.unionByName(unkeyed)
+    converted_keys = conversions.where(F.col(key).isNotNull()).select(key).distinct().withColumn("_found", F.lit(True))
+    converted = F.when(F.col(key).isNotNull(), F.coalesce("_found", F.lit(False)))
+    return starts.join(converted_keys, on=key, how="left").withColumn("converted", converted).drop("_found")

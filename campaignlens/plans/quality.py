@@ -12,7 +12,7 @@ aggregation per group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions import events as ev
@@ -148,40 +148,37 @@ def _identity_key(name: Column) -> Column:
 def cross_platform_campaign_identity(ads: AdTables, events: DataFrame) -> DataFrame:
     """Link the five campaign identities through one loose identity key.
 
-    Campaigns are known by Facebook ids (named through the dimension),
-    Google names, UTM tags, the ``campaign`` event parameter and the
-    first-touch acquisition name.  Each identifier is mapped to a key
-    (percent-decoded, trimmed, lower-cased); the result lists, per key,
-    which systems know it, under which identifier, and on how many rows.
-    Long format keeps every group bounded by its own identifiers.
+    Campaigns are known by Facebook ids (named through the dimension), Google
+    names, UTM tags, the ``campaign`` event parameter and the first-touch
+    acquisition name.  Each name is mapped to a key (percent-decoded, trimmed,
+    lower-cased).  One row per identifier: its key, how many systems know that key,
+    the system, the identifier, its name and its number of rows.  Identifiers
+    without a name have no key and are linked to nothing.
     """
-    fb = ops.enrich_by_id(ads.fb.select("campaign_id"), ads.campaigns, "campaign_id").select(
+    fb_rows = ads.fb.groupBy("campaign_id").agg(F.count("*").alias("rows"))
+    fb = ops.enrich_by_id(fb_rows, ads.campaigns, "campaign_id").select(
         F.lit("facebook_campaign").alias("system"),
-        F.concat_ws(" ", F.col("campaign_id"), F.coalesce(F.col("campaign_name"), F.lit(""))).alias("identifier"),
-        _identity_key(F.col("campaign_name")).alias("identity_key"),
-    )
-    google = ads.google.select(
-        F.lit("google_campaign").alias("system"),
-        F.col("campaign_name").alias("identifier"),
-        _identity_key(F.col("campaign_name")).alias("identity_key"),
-    )
-    tags = ops.utm_rows(ads).select(utm.raw_campaign(F.col("url_parameters")).alias("identifier")).select(
-        F.lit("utm_campaign").alias("system"), "identifier", _identity_key(F.col("identifier")).alias("identity_key")
-    )
-    params = events.select(ev.event_param("campaign", "string_value").alias("identifier")).where(
-        F.col("identifier").isNotNull()
-    ).select(F.lit("event_campaign").alias("system"), "identifier", _identity_key(F.col("identifier")).alias("identity_key"))
-    acquisition = events.select(F.col("traffic_source.name").alias("identifier")).where(
-        F.col("identifier").isNotNull()
-    ).select(F.lit("acquisition_name").alias("system"), "identifier", _identity_key(F.col("identifier")).alias("identity_key"))
-    stacked = ops.union_sources(fb, google, tags, params, acquisition)
-    per_identifier = stacked.groupBy("identity_key", "system", "identifier").agg(F.count(F.lit(1)).alias("row_count"))
-    systems = per_identifier.groupBy(F.col("identity_key").alias("_key")).agg(
-        F.count_distinct("system").alias("systems")
-    )
-    joined = per_identifier.join(systems, per_identifier["identity_key"].eqNullSafe(systems["_key"]), "left")
-    return joined.select("identity_key", "systems", "system", "identifier", "row_count")
-
+        F.col("campaign_id").alias("identifier"),
+        F.col("campaign_name").alias("name"),
+        "rows",
+    )
+
+    def named(rows: DataFrame, system: str, name: Column) -> DataFrame:
+        found = rows.select(name.alias("identifier")).where("identifier IS NOT NULL").groupBy("identifier")
+        return found.agg(F.count("*").alias("rows")).select(F.lit(system).alias("system"), "identifier", F.col("identifier").alias("name"), "rows")
+
+    stacked = ops.union_sources(
+        fb,
+        named(ads.google, "google_campaign", F.col("campaign_name")),
+        named(ops.utm_rows(ads), "utm_campaign", utm.raw_campaign(F.col("url_parameters"))),
+        named(events, "event_campaign", ev.event_param("campaign", "string_value")),
+        named(events, "acquisition_name", F.col("traffic_source.name")),
+    )
+    found = stacked.withColumn("identity_key", _identity_key(F.col("name")))
+    found = found.groupBy("identity_key", "system", "identifier", "name").agg(F.max("rows").alias("row_count"))
+    alone = F.when(F.col("identity_key").isNull(), F.concat_ws(":", "system", "identifier"))
+    systems = F.size(F.collect_set("system").over(Window.partitionBy("identity_key", alone))).cast("long")
+    return found.select("identity_key", systems.alias("systems"), "system", "identifier", "name", "row_count")
 
 
 def campaign_name_variants(ads: AdTables) -> DataFrame:

@@ -105,3 +105,15 @@ def test_name_variants_on_hand_built_rows(spark):
             ("solo", 2, "Google", "solo", 1, 6),
         ]
     )
+
+
+def test_campaign_identity_links_names_only(spark, data_dir):
+    rows = runs.cross_platform_campaign_identity(spark, data_dir).collect()
+    systems = defaultdict(set)
+    for row in rows:
+        assert row.identity_key == (None if row.name is None else identity_key(row.name))
+        systems[row.identity_key].add(row.system)
+    assert all(row.systems == (1 if row.identity_key is None else len(systems[row.identity_key])) for row in rows)
+    counts = Counter(row["campaign_id"] for row in _table(data_dir, "fb_ads_daily"))
+    facebook = {row.identifier: row.row_count for row in rows if row.system == "facebook_campaign"}
+    assert facebook == dict(counts)
