@@ -93,8 +93,8 @@ def unpack(body: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
 
 #: White space and what follows up to the next white space.  A byte-level BPE never joins text across such a cut.
 CHUNK = re.compile(r"\s*\S+|\s+")
-#: Letters, then marks that the pre-tokenizer splits from letters.
-WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?%&*$#\"()]+)")
+#: Letters, then any marks, which the pre-tokenizer splits from letters.
+WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?%&*$#\"()]*)")
 #: Separators that only some regular-expression engines take for white space.
 UNCLEAR = re.compile("[\x1c-\x1f]")
 
@@ -113,12 +113,22 @@ def encoder(tokenizer_file: str):
     def direct(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    words = Cache(direct, 200_000)
+    # A word is one pre-token, so the merge rules alone encode it, over characters that stand for bytes:
+    # printable ones for themselves, the others for those from 256 on.
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    shown = dict(zip((b for b in range(256) if b not in plain), range(256, 512), strict=False))
+    model = tokenizer.model
+
+    def word(text: str) -> bytes:
+        tokens = model.tokenize(text.encode().decode("latin-1").translate(shown))
+        return np.array([token.id for token in tokens], "<u4").tobytes()
+
+    words = Cache(word, 300_000)
     marks = Cache(direct)
 
     def chunk(text: str) -> bytes:
         parts = WORD_AND_MARKS.fullmatch(text)
-        return words[parts[1]] + marks[parts[2]] if parts else direct(text)
+        return words[parts[1]] + (marks[parts[2]] if parts[2] else b"") if parts else direct(text)
 
     chunks = Cache(chunk, 300_000)
 
