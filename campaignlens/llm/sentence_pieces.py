@@ -50,28 +50,48 @@ class Pieces:
             self.costs = {text: math.log(rank + 2) for text, rank in self.ranks.items()}
         #: The library's penalty for a character without a piece.
         self.fallback_cost = max(self.costs.values(), default=0.0) + 10.0
-        #: Pieces as nested characters, forwards and backwards, with (cost, id) at ``""`` where one is complete.
-        self.beginnings: dict = {}
+        #: Pieces as nested characters from their end, with (cost, id) at ``""`` where one is complete.
         self.endings: dict = {}
-        for text, i in self.ids.items():
-            for node, way in ((self.beginnings, text), (self.endings, reversed(text))):
-                for character in way:
-                    node = node.setdefault(character, {})
-                node[""] = self.costs[text], i
-
-        # Where no piece goes on after a word's end or from a letter to a mark, the parts can be encoded one by one.
+        #: Pieces as nested characters, with (length, id) of all that are complete by then at ``""``.
+        self.beginnings: dict = {}
+        for text, i in sorted(self.ids.items()):
+            node = self.endings
+            for character in reversed(text):
+                node = node.setdefault(character, {})
+            node[""] = self.costs[text], i
+            node, before = self.beginnings, ()
+            for character in text:
+                # A character without a piece of its own is spelled in bytes, which -1 stands for.
+                before = node.get("", before) if node is not self.beginnings else () if character in self.ids else ((1, -1),)
+                node = node.setdefault(character, {})
+            node[""] = *before, (len(text), i)
+        self.longest = max(map(len, self.ids), default=0)
+
+        # Where no piece goes on from a word to a space, from a letter to a mark or past a line's end,
+        # the parts can be encoded one by one.
         space, mark, letter = SPACE, ".,;:!?%&*$#|", "A-Za-zÀ-ÖØ-öø-ÿ"
-        crossing = re.compile(f"[^{space}]{space}|[{letter}][{mark}]")
-        parts = f"{space}*[{letter}]+(?=[{mark}{space}])|{space}*[^{space}]+|{space}+"
-        self.words = re.compile("(?s).+" if any(map(crossing.search, self.ids)) else parts)
+        crossing = re.compile(f"(?s)[^{space}]{space}|[{letter}][{mark}]|\n.|.\n")
+        whole = any(map(crossing.search, self.ids))
+        self.words = re.compile("(?s).+" if whole else f"{space}*[^{space}]+|{space}+")
+        self.parts = re.compile("(?s).+" if whole else f"{space}*[{letter}]+(?=[{mark}\n])|\n|{space}*[^{space}\n]+|{space}+")
 
     def fallback(self, character: str) -> tuple[int, ...]:
         """Ids for a character by its bytes, or the unknown id in models without bytes."""
         return tuple(self.bytes[b] for b in character.encode()) if self.bytes else (self.unknown,)
 
-    def split(self, text: str) -> list[str]:
-        """The words of a normalised text, each with the spaces before it."""
-        return self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    def options(self, word: str, start: int) -> list[tuple[int, int]]:
+        """Length and id of every piece that ``word`` has at ``start``, the longest last."""
+        node, found = self.beginnings, None
+        for character in word[start : start + self.longest]:
+            node = node.get(character)
+            if node is None:
+                break
+            found = node.get("", found)
+        return list(found) if found else [(1, -1)]
+
+    def split(self, text: str, parts: bool = True) -> list[str]:
+        """The words of a normalised text, each with the spaces before it, and by default without marks."""
+        return (self.parts if parts else self.words).findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
 @lru_cache(maxsize=2)
@@ -79,15 +99,43 @@ def pieces(model_file: str) -> Pieces:
     return Pieces(model_file)
 
 
-def merges_apart(model: Pieces, left: int, right: int) -> bool:
-    """Whether the merge rules split the text of two pieces into just these two."""
-    parts = list(model.texts[left] + model.texts[right])
-    while len(parts) > 1:
-        rank, at = min((model.ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+def merge_steps(model: Pieces, piece: int) -> tuple[list[float], list[str], list[str]]:
+    """How the merge rules build a piece: the rank of each merge, and the first and last part before it.
+
+    A last entry of infinite rank has the parts that remain.
+    """
+    parts, ranks, firsts, lasts = list(model.texts[piece]), [], [], []
+    while True:
+        joined = ((model.ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+        rank, at = min(joined, default=(math.inf, 0))
+        ranks.append(rank)
+        firsts.append(parts[0])
+        lasts.append(parts[-1])
         if rank == math.inf:
-            break
+            return ranks, firsts, lasts
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts == [model.texts[left], model.texts[right]]
+
+
+def merges_apart(model: Pieces, steps: dict[int, tuple], left: int, right: int) -> bool:
+    """Whether the merge rules split the text of two pieces into just these two.
+
+    They do if both pieces are complete before any merge joins the last part of one
+    and the first of the other.  The lowest rank merges first, the leftmost of equal ones.
+    """
+    (left_ranks, _, lasts), (right_ranks, firsts, _) = steps[left], steps[right]
+    if lasts[-1] != model.texts[left] or firsts[-1] != model.texts[right]:
+        return False
+    i = j = 0
+    while True:
+        across, a, b = model.ranks.get(lasts[i] + firsts[j], math.inf), left_ranks[i], right_ranks[j]
+        if across < a and across <= b:
+            return False
+        if a == b == math.inf:
+            return True
+        if a <= b:
+            i += 1
+        else:
+            j += 1
 
 
 def cheapest_path(model: Pieces, word: str) -> list[int]:
@@ -116,43 +164,44 @@ def cheapest_path(model: Pieces, word: str) -> list[int]:
 def finite_path(model: Pieces, word: str, apart: dict[tuple[int, int], bool]) -> list[int]:
     """Ids of the only path whose neighbours all stand apart, searched depth first from the longest pieces."""
 
-    def steps(start: int) -> list[tuple[int, int]]:
-        found, node = [], model.beginnings
-        for end in range(start, len(word)):
-            node = node.get(word[end])
-            if node is None:
-                break
-            if out := node.get(""):
-                found.append((end + 1, out[1]))
-        return found if word[start] in model.ids else [(start + 1, -1), *found]
-
-    path, open_steps, dead = [(0, -1)], [steps(0)], set()
-    while path[-1][0] < len(word):
-        last = path[-1][1]
-        while open_steps[-1]:
-            end, piece = open_steps[-1].pop()
-            if end not in dead and (last < 0 or piece < 0 or apart[last, piece]):
-                path.append((end, piece))
-                open_steps.append(steps(end) if end < len(word) else [])
+    size, dead = len(word), set()
+    ends, path, left = [0], [-1], [model.options(word, 0)]
+    while (start := ends[-1]) < size:
+        last, options = path[-1], left[-1]
+        while options:
+            length, piece = options.pop()
+            if start + length not in dead and (last < 0 or piece < 0 or apart[last, piece]):
+                ends.append(start + length)
+                path.append(piece)
+                left.append(model.options(word, start + length))
                 break
         else:
-            dead.add(path.pop()[0])
-            open_steps.pop()
-    return [i for end, piece in path[1:] for i in ((piece,) if piece >= 0 else model.fallback(word[end - 1]))]
+            dead.add(ends.pop())
+            path.pop()
+            left.pop()
+    if min(path[1:]) >= 0:
+        return path[1:]
+    return [i for end, piece in zip(ends[1:], path[1:], strict=True) for i in ((piece,) if piece >= 0 else model.fallback(word[end - 1]))]
 
 
 @lru_cache(maxsize=2)
 def encoder(model_file: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids."""
     model = pieces(model_file)
-    apart = Cache(lambda pair: merges_apart(model, *pair), 1_000_000)
+    steps = Cache(lambda piece: merge_steps(model, piece))
+    apart = Cache(lambda pair: merges_apart(model, steps, *pair), 1_000_000)
     path = (lambda word: finite_path(model, word, apart)) if model.ranks else (lambda word: cheapest_path(model, word))
-    found = Cache(lambda word: np.array(path(word), "<i4").tobytes())
-    return lambda text: np.frombuffer(b"".join(map(found.__getitem__, model.split(text))), "<i4")
+
+    def ids(word: str) -> bytes:
+        parts = model.parts.findall(word)
+        return np.array(path(word), "<i4").tobytes() if len(parts) == 1 else b"".join(map(found.__getitem__, parts))
+
+    found = Cache(ids)
+    return lambda text: np.frombuffer(b"".join(map(found.__getitem__, model.split(text, parts=False))), "<i4")
 
 
 @lru_cache(maxsize=2)
-def decoder(model_file: str) -> Callable[[list[int]], str]:
+def decoder(model_file: str) -> Callable[[pa.Array], str]:
     """A function from ids to their text; broken byte sequences read as U+FFFD, control ids as nothing."""
     model = pieces(model_file)
     out = [b""] * len(model.texts)
@@ -161,7 +210,15 @@ def decoder(model_file: str) -> Callable[[list[int]], str]:
     for byte, i in model.bytes.items():
         out[i] = bytes([byte])
     out[model.unknown] = " ⁇ ".encode()
-    return lambda ids: b"".join(map(out.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+    table = pa.array(out, pa.large_binary())
+
+    def text(ids: pa.Array) -> str:
+        # The values of a binary array lie one after another: they are the text.
+        _, ends, values = table.take(ids).buffers()
+        size = int(np.frombuffer(ends, np.int64, len(ids) + 1)[-1]) if len(ids) else 0
+        return (values[:size].to_pybytes() if size else b"").decode(errors="replace").removeprefix(" ")
+
+    return text
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -186,8 +243,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Ids become Python objects one document at a time: a batch of long documents has millions.
-            found = [decoder(model_file)(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)]
+            found = [decoder(model_file)(ids.values if ids.is_valid else pa.array([], pa.int32())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], ["doc_id", "token_ids", "text"])
 
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
