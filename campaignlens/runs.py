@@ -2,7 +2,7 @@
 
 ``data_dir`` is a folder holding the input tables as ``<table>.parquet``
 (``fb_ads_daily``, ``google_ads_daily``, ``fb_campaign_dim``,
-``fb_adset_dim``, ``web_events``).  Each function reads what it needs with
+``fb_adset_dim``, ``campaign_rates``, ``web_events``, ``web_event_items``).  Each function reads what it needs with
 the declared schemas and returns the report lazily; nothing is collected.
 """
 
@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignlens.plans import ad_reports, jobs, quality, utm_reports, web_reports
+from campaignlens.plans import ad_reports, campaign_money, jobs, quality, shop_reports, utm_reports, web_reports
 from campaignlens.sources import committed
 from campaignlens.sources.schemas import WEB_EVENTS
-from campaignlens.sources.tables import load_ads, load_events
+from campaignlens.sources.tables import load_ads, load_events, scan_table
 
 # Home URL of the web store; removing it from landing URLs gives page paths.
 SITE_PREFIX = "https://store.example.com/"
@@ -243,6 +243,46 @@ def session_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_reports.session_key_collisions(load_events(spark, data_dir))
 
 
+def abandoned_cart_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop_reports.abandoned_cart_audience(scan_table(spark, data_dir, "web_event_items"))
+
+
+def acquisition_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop_reports.acquisition_customer_value(load_events(spark, data_dir), scan_table(spark, data_dir, "web_event_items"))
+
+
+def campaign_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop_reports.campaign_revenue_attribution(load_events(spark, data_dir), scan_table(spark, data_dir, "web_event_items"))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop_reports.page_transitions(load_events(spark, data_dir), SITE_PREFIX)
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop_reports.product_funnel(scan_table(spark, data_dir, "web_event_items"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop_reports.products_bought_together(scan_table(spark, data_dir, "web_event_items"))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop_reports.visitor_retention(load_events(spark, data_dir))
+
+
+def campaign_billing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_money.campaign_billing_amounts(load_ads(spark, data_dir), scan_table(spark, data_dir, "campaign_rates"))
+
+
+def campaign_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_money.campaign_spend_anomalies(load_ads(spark, data_dir))
+
+
+def campaign_web_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_money.campaign_web_return(load_ads(spark, data_dir), load_events(spark, data_dir), scan_table(spark, data_dir, "web_event_items"))
+
+
 # Jobs that write tables.  They write under the session's shared
 # ``spark.checkpoint.dir`` and return the stored result.
 

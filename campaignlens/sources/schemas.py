@@ -84,10 +84,44 @@ WEB_EVENTS = StructType(
     ]
 )
 
+ITEM = StructType(
+    [
+        StructField("item_id", StringType()),
+        StructField("item_name", StringType()),
+        StructField("item_category", StringType()),
+        StructField("price", LongType()),
+        StructField("quantity", LongType()),
+    ]
+)
+
+WEB_EVENT_ITEMS = StructType(
+    [
+        StructField("event_timestamp", LongType()),
+        StructField("user_pseudo_id", StringType()),
+        StructField("event_name", StringType()),
+        StructField("ga_session_id", LongType()),
+        StructField("transaction_id", StringType()),
+        StructField("items", ArrayType(ITEM)),
+        StructField("table_suffix", StringType()),
+    ]
+)
+
+CAMPAIGN_RATES = StructType(
+    [
+        StructField("platform", StringType()),
+        StructField("campaign", StringType()),
+        StructField("currency", StringType()),
+        StructField("valid_from", DateType()),
+        StructField("rate_micros", LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "fb_ads_daily": FB_ADS_DAILY,
     "google_ads_daily": GOOGLE_ADS_DAILY,
     "fb_campaign_dim": FB_CAMPAIGN_DIM,
     "fb_adset_dim": FB_ADSET_DIM,
     "web_events": WEB_EVENTS,
+    "web_event_items": WEB_EVENT_ITEMS,
+    "campaign_rates": CAMPAIGN_RATES,
 }

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["fb_ads_daily", "google_ads_daily", "fb_campaign_dim", "fb_adset_dim", "web_events"]
+TABLES = ["fb_ads_daily", "google_ads_daily", "fb_campaign_dim", "fb_adset_dim", "web_events", "web_event_items", "campaign_rates"]
 
 
 def duck(data_dir: str):
