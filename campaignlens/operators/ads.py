@@ -69,11 +69,6 @@ def union_sources(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """``UNION``: stacked, then distinct with NULLs equal."""
-    return union_sources(*dfs).distinct()
-
-
 def platform_rows(
     ads: AdTables,
     label: str = "platform",

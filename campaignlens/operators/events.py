@@ -32,33 +32,6 @@ def filter_events(events: DataFrame, names: list[str]) -> DataFrame:
     return events.where(F.col("event_name").isin(list(names)))
 
 
-def extract_event_params(events: DataFrame, params: dict[str, tuple[str, str]]) -> DataFrame:
-    """Add one typed column per parameter: ``{out: (key, 'int_value'|'string_value')}``."""
-    return events.withColumns({out: ev.event_param(k, f) for out, (k, f) in params.items()})
-
-
-def flatten_events(events: DataFrame) -> DataFrame:
-    """Lift struct fields to columns and derive time, date and the session key.
-
-    Adds ``event_time``, ``event_date`` (UTC), ``session_id``,
-    ``session_key``, ``country``, ``device_category``, ``source``,
-    ``medium`` and ``campaign_name`` (first-touch acquisition).
-    """
-    sid = ev.session_id()
-    return events.select(
-        "*",
-        ev.event_time().alias("event_time"),
-        ev.utc_date().alias("event_date"),
-        sid.alias("session_id"),
-        ev.session_key(session=sid).alias("session_key"),
-        F.col("geo.country").alias("country"),
-        F.col("device.category").alias("device_category"),
-        F.col("traffic_source.source").alias("source"),
-        F.col("traffic_source.medium").alias("medium"),
-        F.col("traffic_source.name").alias("campaign_name"),
-    )
-
-
 def session_keys(events: DataFrame, separator: str = "", out: str = "session_key") -> DataFrame:
     """Add the session key: user id, ``separator``, then the ``ga_session_id`` parameter.
 

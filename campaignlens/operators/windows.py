@@ -69,9 +69,7 @@ def activity_streaks(df: DataFrame, keys: list[str], date: str = "ad_date") -> D
     ``duration_day``.
     """
     days = df.select(*keys, F.col(date).cast("date").alias("_day")).where(F.col("_day").isNotNull()).distinct()
-    ranked = days.withColumn(
-        "_anchor", F.date_sub(F.col("_day"), F.row_number().over(_ordered(keys, "_day")))
-    )
+    ranked = sequence_rows(days, keys, "_day", "_seq").withColumn("_anchor", F.expr("date_sub(_day, _seq)"))
     return ranked.groupBy(*keys, "_anchor").agg(
         F.min("_day").alias("start_date"),
         F.max("_day").alias("end_date"),

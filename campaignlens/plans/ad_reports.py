@@ -207,7 +207,7 @@ def top_reach_growth(ads: AdTables, k: int = 1) -> DataFrame:
 
 def _adset_days(ads: AdTables, label: str = "platform") -> DataFrame:
     rows = ops.named_ad_rows(ads, campaign=False, adset=True, label=label, labels=(ops.FACEBOOK, ops.GOOGLE))
-    return rows.where(F.col("ad_date").isNotNull())
+    return ops.filter_not_null(rows, ["ad_date"])
 
 
 def adset_activity_streaks(ads: AdTables) -> DataFrame:

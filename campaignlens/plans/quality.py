@@ -25,40 +25,19 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def distinct_row_counts(df: DataFrame, groups: list[str]) -> DataFrame:
-    """Rows and distinct full rows (NULLs equal) per group, exact.
+    """Rows and distinct full rows (NULLs equal) per group, in one scan.
 
-    Shuffles (group, row hash, count) instead of whole rows; rows whose hash
-    occurs more than once are compared on every column.
+    Rows are told apart by the SHA-256 digest of their JSON form, so 32 bytes of
+    each distinct row are shuffled and never the row.
     """
-    keyed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
-    per_hash = keyed.groupBy(*groups, "_h").agg(F.count(F.lit(1)).alias("_n"))
-    unique = per_hash.where(F.col("_n") == 1).groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_distinct"), F.sum("_n").alias("_rows")
-    )
-    repeated_hashes = per_hash.where(F.col("_n") > 1)
-    candidates = keyed.join(
-        repeated_hashes.select(*groups, "_h"),
-        _null_safe_on(keyed, repeated_hashes, [*groups, "_h"]),
-        "left_semi",
-    )
-    exact = (
-        candidates.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_n").alias("_rows"))
-    )
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*df.columns)), 256)).alias("_digest")
     return (
-        unique.unionByName(exact)
+        df.select(*groups, digest)
+        .groupBy(*groups, "_digest")
+        .agg(F.count(F.lit(1)).alias("_rows"))
         .groupBy(*groups)
-        .agg(F.sum("_rows").cast("bigint").alias("row_count"), F.sum("_distinct").cast("bigint").alias("distinct_rows"))
+        .agg(F.sum("_rows").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
     )
 
 

@@ -13,13 +13,13 @@ collapsed map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions import events as ev
 from campaignlens.functions import kpi
 from campaignlens.operators import events as eops
-from campaignlens.operators.aggregates import funnel_counts
+from campaignlens.operators.aggregates import funnel_counts, session_flags
 from campaignlens.operators.ranking import preview_rows, sort_rows
 from campaignlens.operators.windows import period_start
 from campaignlens.sources.tables import scan_event_shards
@@ -33,6 +33,8 @@ RATE_NAMES = {"cart": "visit_to_cart", "checkout": "visit_to_checkout", "purchas
 
 # Relative error of the approximate distinct counts (HyperLogLog++).
 APPROX_RSD = 0.01
+# Buckets of the funnel's sketches as a power of two: 2**14 give about 0.8% relative error.
+APPROX_LOG_BUCKETS = 14
 
 
 def _session_rows(events: DataFrame, extra: dict | None = None) -> DataFrame:
@@ -98,11 +100,12 @@ def campaign_funnel(events: DataFrame, start: str = YEAR_2021[0], end: str = YEA
 
 
 def approx_campaign_funnel(
-    events: DataFrame, start: str = YEAR_2021[0], end: str = YEAR_2021[1], rsd: float = APPROX_RSD
+    events: DataFrame, start: str = YEAR_2021[0], end: str = YEAR_2021[1], log_buckets: int = APPROX_LOG_BUCKETS
 ) -> DataFrame:
-    """:func:`campaign_funnel` counts estimated with HyperLogLog++ in one aggregation.
+    """:func:`campaign_funnel` counts estimated with HyperLogLog sketches in one aggregation.
 
-    No per-session state is shuffled: each task ships fixed-size sketches.
+    No per-session state is shuffled.  A sketch holds the few sessions of a small
+    group as they are and grows to a fixed size with larger ones.
     """
     rows = eops.filter_events(scan_event_shards(events, start, end), eops.FUNNEL_EVENTS)
     rows = _session_rows(
@@ -113,15 +116,16 @@ def approx_campaign_funnel(
             "medium": F.col("traffic_source.medium"),
         },
     )
-    steps = {"cart_sessions": "add_to_cart", "checkout_sessions": "begin_checkout", "purchase_sessions": "purchase"}
+
+    def estimate(key: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(key, log_buckets))
+
     return rows.groupBy("event_date", "campaign", "source", "medium").agg(
-        F.approx_count_distinct("session_key", rsd).cast("bigint").alias("sessions"),
-        *[
-            F.approx_count_distinct(F.when(F.col("event_name") == name, F.col("session_key")), rsd)
-            .cast("bigint")
-            .alias(out)
-            for out, name in steps.items()
-        ],
+        estimate(F.col("session_key")).alias("sessions"),
+        *(
+            estimate(F.when(reached, F.col("session_key"))).alias(f"{step}_sessions")
+            for step, reached in eops.step_predicates().items()
+        ),
     )
 
 
@@ -181,10 +185,12 @@ def funnel_by_event_campaign(events: DataFrame) -> DataFrame:
             )["campaign_param"].alias("campaign")
         )
     )
-    keyed = rows.where(F.col("session_key").isNotNull()).join(first_start, "session_key", "left")
-    unkeyed = rows.where(F.col("session_key").isNull()).withColumn("campaign", F.lit(None).cast("string"))
-    labelled = keyed.unionByName(unkeyed)
-    counts = funnel_counts(labelled, ["event_date", "campaign"], "session_key", eops.step_predicates(), "user_sessions_count")
+    # Events are reduced to one row per session and date before the join.
+    flags = session_flags(rows, ["event_date"], "session_key", eops.step_predicates())
+    counts = flags.join(first_start, "session_key", "left").groupBy("event_date", "campaign").agg(
+        F.count("session_key").alias("user_sessions_count"),
+        *(F.count_if(F.col("session_key").isNotNull() & F.col(step)).alias(step) for step in eops.FUNNEL_STEPS),
+    )
     return _rates(counts)
 
 
@@ -349,14 +355,32 @@ def user_summary(events: DataFrame) -> DataFrame:
         ev.event_param("transaction_id", "string_value").alias("transaction_id"),
     )
     is_purchase = F.col("event_name") == "purchase"
-    agg = rows.groupBy("user_pseudo_id").agg(
+    # One row per session first: a visitor with very many events is mostly added up before the shuffle.
+    sessions = rows.groupBy("user_pseudo_id", "session_id").agg(
         F.min("event_timestamp").alias("_first"),
         F.max("event_timestamp").alias("_last"),
-        F.count_distinct("session_id").alias("sessions"),
         F.count_if(is_purchase).alias("purchase_events"),
-        F.count_distinct(F.when(is_purchase, F.col("transaction_id"))).alias("transactions"),
         F.min_by("traffic_source", "event_timestamp").alias("_acq"),
     )
+    transactions = (
+        rows.where(is_purchase & F.col("transaction_id").isNotNull())
+        .select("user_pseudo_id", "transaction_id")
+        .distinct()
+        .groupBy("user_pseudo_id")
+        .agg(F.count("*").alias("transactions"))
+    )
+    agg = (
+        sessions.groupBy("user_pseudo_id")
+        .agg(
+            F.min_by("_acq", "_first").alias("_acq"),
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+            F.count("session_id").alias("sessions"),
+            F.sum("purchase_events").alias("purchase_events"),
+        )
+        .join(transactions, "user_pseudo_id", "left")
+        .withColumn("transactions", F.coalesce("transactions", F.lit(0)))
+    )
     return agg.select(
         "user_pseudo_id",
         ev.event_time(F.col("_first")).alias("first_seen"),

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from campaignlens import runs
+from campaignlens.operators.events import FUNNEL_EVENTS
 from campaignlens.plans import jobs, web_reports
 from campaignlens.sources.tables import load_ads, load_events
 from tests.conftest import data_root
@@ -31,9 +32,6 @@ def physical_plan(df) -> str:
 def test_no_python_no_cartesian_no_expand(spark, name):
     plan = physical_plan(getattr(runs, name)(spark, _sf(spark)))
     for node in FORBIDDEN:
-        if node == "Expand" and name == "user_summary":
-            # Two distinct counts per visitor over already narrowed rows.
-            continue
         assert node not in plan, f"{name} plans {node}"
 
 
@@ -136,3 +134,22 @@ def test_shard_range_prunes_partitions_of_a_sharded_log(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(table_suffix" in plan
     flat = web_reports.campaign_funnel(events)
     assert report.exceptAll(flat).count() == 0 and flat.exceptAll(report).count() == 0
+
+
+def test_approximate_funnel_is_close_to_exact_counts(spark, data_dir):
+    keys = ["event_date", "campaign", "source", "medium"]
+    rows = web_reports._session_rows(
+        load_events(spark, data_dir).where("table_suffix BETWEEN '20210101' AND '20211231'"),
+        {name: F.col(f"traffic_source.{field}") for name, field in zip(keys[1:], ["name", "source", "medium"], strict=True)},
+    ).where(F.col("event_name").isin(FUNNEL_EVENTS))
+    steps = {"cart_sessions": "add_to_cart", "checkout_sessions": "begin_checkout", "purchase_sessions": "purchase"}
+    exact = rows.groupBy(*keys).agg(
+        F.count_distinct("session_key").alias("sessions"),
+        *(F.count_distinct(F.when(F.col("event_name") == e, F.col("session_key"))).alias(n) for n, e in steps.items()),
+    )
+    want = {tuple(r)[:4]: tuple(r)[4:] for r in exact.collect()}
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in runs.approx_campaign_funnel(spark, data_dir).collect()}
+    assert got.keys() == want.keys()
+    for key, counts in want.items():
+        for estimate, count in zip(got[key], counts, strict=True):
+            assert estimate == count if count == 0 else abs(estimate - count) <= (2 if count <= 40 else 0.05 * count)
