@@ -189,14 +189,14 @@ def encoder(model_file: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids."""
     model = pieces(model_file)
     steps = Cache(lambda piece: merge_steps(model, piece))
-    apart = Cache(lambda pair: merges_apart(model, steps, *pair), 1_000_000)
+    apart = Cache(lambda pair: merges_apart(model, steps, *pair), 200_000)
     path = (lambda word: finite_path(model, word, apart)) if model.ranks else (lambda word: cheapest_path(model, word))
 
     def ids(word: str) -> bytes:
         parts = model.parts.findall(word)
         return np.array(path(word), "<i4").tobytes() if len(parts) == 1 else b"".join(map(found.__getitem__, parts))
 
-    found = Cache(ids)
+    found = Cache(ids, 200_000)
     return lambda text: np.frombuffer(b"".join(map(found.__getitem__, model.split(text, parts=False))), "<i4")
 
 
