@@ -5,9 +5,8 @@ licence.  Such lines are removed, and documents that were mostly made of them ar
 rejected, along with very short and very repetitive ones.
 
 Copies of one document share all their lines without these being boilerplate.  So
-documents do not count one by one, but by the company that the line keeps: the
-smallest other line of theirs that the host repeats.  Copies, and near copies, have
-the same and count once.
+a line counts once for each different text that has it, whatever other lines these
+texts share.
 """
 
 from __future__ import annotations
@@ -66,7 +65,8 @@ def judge_documents(
     """Measure every document, find its boilerplate lines and decide whether to keep it.
 
     A line is boilerplate if more than ``least_documents`` different documents of its
-    host have it, and more than ``most_share`` of the host's documents.  Returns
+    host have it, and more than ``most_share`` of the host's documents.  Documents differ
+    if their texts do, in a single character even.  Returns
     ``doc_id``, the ``MEASURES``, ``base_failed`` (under ``least_words`` words, or over half
     of them in repeated runs), ``kept`` (else, at least half the words are left without
     boilerplate), ``removed`` (hashes of such lines) and ``text_hash``.  NULL texts have no
@@ -78,17 +78,12 @@ def judge_documents(
         SCHEMA,
     )
     found = stage(found.select(F.monotonically_increasing_id().alias("row"), "*"), "line_rules")
-    lines = found.select("row", "host", F.inline("lines"))
-    shared = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where("n > 1")
+    lines = found.select("row", "host", "text_hash", F.inline("lines"))
     hosts = found.groupBy("host").agg(F.greatest(F.lit(least_documents), F.count("*") * most_share).alias("most"))
-    shared = stage(lines.join(shared.join(hosts, "host"), ["host", "line"]), "line_rules")
-
-    company = shared.groupBy("row").agg(F.slice(F.array_sort(F.collect_list("line")), 1, 2).alias("least"))
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).join(hosts, "host").where("n > most").select("host", "line", "most")
+    common = stage(lines.join(common, ["host", "line"]), "line_rules")
     boilerplate = (
-        shared.where("n > most")
-        .join(company, "row")
-        .withColumn("other", F.expr("coalesce(get(filter(least, x -> x <> line), 0), row)"))
-        .groupBy("host", "line", "most", "other")
+        common.groupBy("host", "line", "most", "text_hash")
         .agg(F.lit(1).alias("one"))
         .groupBy("host", "line", "most")
         .agg(F.count("*").alias("different"))
@@ -96,7 +91,7 @@ def judge_documents(
         .select("host", "line")
     )
     removed = (
-        shared.join(boilerplate, ["host", "line"])
+        common.join(boilerplate, ["host", "line"])
         .groupBy("row")
         .agg(F.sum("words").alias("n_removed"), F.collect_list("line").alias("removed"))
     )

@@ -160,6 +160,18 @@ def test_line_rules(spark, docs, empty):
     assert kept[3] == passage(103, 70) and kept[100].count("\n") == 1
 
 
+def test_lines_that_always_come_together_are_boilerplate(spark):
+    footer = "\n".join(["All rights reserved", "Contact the example company", "Terms of use"])
+    menu = "\n".join(passage(600 + i, 8) for i in range(10))
+    pages = [(i, f"{passage(700 + i, 70)}\n{footer}", "host") for i in range(30)]
+    menus = [(100 + i, f"{menu}\n{passage(800 + i, 60)}", "host") for i in range(30)]
+    copies = [(200 + i, f"{passage(7, 40)}\n{passage(8, 40)}", "host") for i in range(60)]
+    rows = spark.createDataFrame(pages + menus + copies, "doc_id long, text string, source string")
+    found = {r.doc_id: (r.kept, len(r.removed)) for r in line_rules.judge_documents(rows).collect()}
+    assert found == {i: (True, 3) for i in range(30)} | {100 + i: (False, 10) for i in range(30)} | {200 + i: (True, 0) for i in range(60)}
+    assert {r.doc_id: r.text for r in line_rules.keep_good_documents(rows).collect()}[4] == passage(704, 70)
+
+
 def test_personal_data(docs, empty):
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.personal_data(docs).collect()}
     assert spans[17] == [("email", 13, 19), ("ip", 5, 12), ("card", 20, 39), ("phone", 40, 57)]
