@@ -57,12 +57,42 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1)
 
 
-#: Kind, pattern, check of a match, score alone, words that raise the score.
+ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Length of the account numbers by country.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """International bank account numbers, as long as their country has them, whatever capitals or digits follow.
+
+    Those of countries not listed must fill the whole match.
+    """
+    match = ACCOUNT.search(text)
+    while match:
+        ends = [i for i, c in enumerate(match[0], 1) if c != " "]
+        length = ACCOUNT_LENGTHS.get(match[0][:2], len(ends))
+        found = match[0][: ends[length - 1]] if length <= len(ends) else ""
+        valid = 15 <= length <= 34 and found and match[0][len(found) :][:1] in ("", " ") and mod_97(found.replace(" ", ""))
+        if valid:
+            yield match.start(), match.start() + len(found)
+        match = ACCOUNT.search(text, match.start() + (len(found) if valid else 1))
+
+
+#: Kind, pattern, check of a match, score alone, words that raise the score.  Account numbers have their own search.
 RULES = [
     ("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), lambda m: all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.split(".")), 0.6, "ip address server host login"),
     ("card", re.compile(r"[0-9](?:[ -]?[0-9])++"), lambda m: 16 <= len(d := digits_of(m)) <= 19 and luhn(d), 0.7, "card visa mastercard credit debit payment karte carte tarjeta"),
     ("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda m: 8 <= len(digits_of(m)) <= 15, 0.7, "phone call tel mobile fax telefon téléphone teléfono"),
-    ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), lambda m: 15 <= len(a := m.replace(" ", "")) <= 34 and mod_97(a), 0.8, "iban bank account konto compte cuenta"),
+    ("iban", None, None, 0.8, "iban bank account konto compte cuenta"),
     ("local_phone", re.compile(r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])"), lambda m: True, 0.3, "phone call tel mobile fax telefon téléphone teléfono"),
     ("social_security", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), lambda m: m[:3] not in ("000", "666") and m[0] != "9" and m[4:6] != "00" and m[7:] != "0000", 0.3, "ssn social security"),
 ]
@@ -75,12 +105,11 @@ def find_spans(text: str) -> list[Span]:
     """Personal data in a text, by kind in the order of ``KINDS``, then by start."""
     found = [Span("email", start, end, 0.9) for start, end in emails(text)]
     for kind, pattern, check, score, context in RULES:
-        for match in pattern.finditer(text):
-            if check(match[0]):
-                near = text[max(0, match.start() - NEAR) : match.end() + NEAR].lower()
-                total = min(1.0, score + RAISE * bool(set(context.split()) & set(WORDS.findall(near))))
-                if total >= ENOUGH:
-                    found.append(Span(kind, *match.span(), round(total, 2)))
+        for start, end in (m.span() for m in pattern.finditer(text) if check(m[0])) if pattern else accounts(text):
+            near = text[max(0, start - NEAR) : end + NEAR].lower()
+            total = min(1.0, score + RAISE * bool(set(context.split()) & set(WORDS.findall(near))))
+            if total >= ENOUGH:
+                found.append(Span(kind, start, end, round(total, 2)))
     return found
 
 

@@ -183,6 +183,15 @@ def test_personal_data(docs, empty):
     assert personal_data.mask_personal_data(docs).where("doc_id = 0 AND text IS NULL").count() == 1
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Made-up account numbers with valid check digits.
+    belgian, spanish = "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"
+    for text in (f"{belgian} BIC", f"{spanish} BANK", f"{belgian} 2024", f"AB12 {belgian} X", belgian.replace(" ", "") + " BIC"):
+        assert personal_data.mask(text) == re.sub("BE68.*7034|ES91.*1332", "<iban>", text)
+    assert personal_data.mask(f"{belgian} {belgian} {spanish} SA") == "<iban> <iban> <iban> SA"
+    assert not personal_data.find_spans("BE68 5390 0754 7034BIC") and not personal_data.find_spans("BE68 5390 0754 7035 BIC")
+
+
 def test_pieces_and_counts(docs, empty):
     from sentencepiece import SentencePieceProcessor
 
