@@ -20,17 +20,34 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return line_rules.keep_good_documents(docs)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row (``_row``), written so that every reader sees the same."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
+
+
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id."""
-    found = near_duplicates.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by their place, not by ``doc_id``: rows without an id, or with the
+    same id but other texts, stay.  A row without an id gives way to one that has one.
+    """
+    rows = numbered(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    first = (
+        found.select(F.col("doc_id").alias("_row"), "component_id")
+        .join(rows.select("_row", "doc_id"), "_row")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+        .select("first._row")
+    )
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents with benchmark passages."""
-    found = decontamination.contamination(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents with benchmark passages, whether or not they have an id of their own."""
+    rows = numbered(docs)
+    found = decontamination.contamination(rows.select(F.col("_row").alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def personal_data_masking(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -248,3 +248,15 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     spark.createDataFrame([(1, SHARED)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {r.doc_id: r.text for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert found == {i: text for i, text, *_ in clean}
+
+
+def test_pipeline_tells_rows_apart_without_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [passage(1100 + i, 80) for i in range(6)]
+    ids = [None, None, 7, 7, 3, None]
+    rows = [*zip(ids, texts, strict=True), (9, texts[4]), (None, texts[4]), (None, SHARED), (7, SHARED)]
+    spark.createDataFrame([(*row, "host") for row in rows], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, SHARED)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == sorted(zip(ids, texts, strict=True), key=str)
