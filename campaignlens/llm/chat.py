@@ -61,8 +61,8 @@ def violation(value: Any, schema: dict, at: str = "arguments") -> str | None:
 
 def ordered_calls(calls: list[dict], tools: dict[str, dict]) -> list[tuple[dict, str | None]]:
     """A turn's calls, each after those it uses and else as given, with what is wrong with them."""
-    parsed: dict[str, tuple[dict, str | None]] = {}
-    for call in calls:
+    parsed: dict[str | int, tuple[dict, str | None]] = {}
+    for place, call in enumerate(calls):
         name, problem = call["name"], None
         try:
             arguments = json.loads(call["arguments"] or "{}")
@@ -70,8 +70,8 @@ def ordered_calls(calls: list[dict], tools: dict[str, dict]) -> list[tuple[dict,
             arguments, problem = call["arguments"], "arguments are not JSON"
         if name not in tools:
             problem = "unknown tool"
-        problem = problem or violation(arguments, tools[name])
-        parsed.setdefault(call["id"] or "", ({"id": call["id"], "name": name, "arguments": arguments}, problem))
+        problem = problem or violation(arguments, tools[name]) or (None if call["id"] else "no identifier")
+        parsed.setdefault(call["id"] or place, ({"id": call["id"], "name": name, "arguments": arguments}, problem))
     uses = {i: sorted(references(call["arguments"]) & parsed.keys()) for i, (call, _) in parsed.items()}
     try:
         return [parsed[i] for i in TopologicalSorter(uses).static_order()]
@@ -90,8 +90,8 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     calls follow in topological order.
 
     A call without result has a NULL ``content``; a result without call keeps its own turn,
-    at step -1; of an identifier used twice in a chat the first call counts.  NULL texts stay
-    NULL, repeated results are kept, and other columns are ignored.  No step needs a whole
+    at step -1; of an identifier used twice in a chat the first call counts; calls without one (NULL
+    or empty) all stay, without result and with a ``problem``.  NULL texts stay NULL, repeated results are kept, and other columns are ignored.  No step needs a whole
     chat in one place, so chats may be of any length.
     """
 
@@ -101,7 +101,7 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
             ordered = ordered_calls(given or [], tools)
             message = {"role": r, "content": content} | ({"tool_calls": [call for call, _ in ordered]} if ordered else {})
             rows = [(0, canonical(message), None, None)]
-            rows += [(step, call["name"], call["id"], problem) for step, (call, problem) in enumerate(ordered, 1)]
+            rows += [(step, call["name"], call["id"] or None, problem) for step, (call, problem) in enumerate(ordered, 1)]
             for step, body, call_id, problem in rows:
                 for column, value in zip(columns, (c, t, step, body, call_id, problem), strict=True):
                     column.append(value)
@@ -115,7 +115,7 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     )
     calls = (
         written.where("step > 0")
-        .groupBy("conv_id", "call_id")
+        .groupBy("conv_id", "call_id", F.expr("IF(call_id IS NULL, struct(turn, step), NULL)").alias("place"))
         .agg(F.min(F.struct("turn", "step", "body", "problem")).alias("call"))
     )
     results = messages.where("role = 'tool'").selectExpr("conv_id", "tool_call_id AS call_id", "turn AS own_turn", "text", "true AS given")

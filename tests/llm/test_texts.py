@@ -239,6 +239,17 @@ def test_chats(spark):
     assert format_chats(spark.createDataFrame([], schema), tools).count() == 0
 
 
+def test_calls_without_identifier_stay(spark):
+    calls = "array<struct<id: string, name: string, arguments: string>>"
+    given = [(None, "add", '{"x": 1}'), ("", "add", '{"x": 2}'), (None, "add", '{"x": 3}'), ("a", "add", '{"x": 4}')]  # made up for the test
+    rows = [(1, 0, "assistant", None, given, None), (1, 1, "tool", "4", None, "a"), (1, 2, "assistant", None, given[:1], None)]
+    chats = spark.createDataFrame(rows, f"conv_id long, turn long, role string, text string, tool_calls {calls}, tool_call_id string")
+    found = format_chats(chats, {"add": {"type": "object"}}).orderBy("turn", "step").collect()
+    lost = "no identifier"
+    assert [(r.turn, r.step, r.problem) for r in found] == [(0, 0, None), (0, 1, lost), (0, 2, lost), (0, 3, lost), (0, 4, None), (2, 0, None), (2, 1, lost)]
+    assert all(f'"x":{i}' in found[0].message for i in range(1, 5))
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
