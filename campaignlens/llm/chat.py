@@ -33,9 +33,12 @@ def references(value: Any) -> set[str]:
     return set().union(*map(references, inner))
 
 
-def violation(value: Any, schema: dict, at: str = "arguments") -> str | None:
-    """What first breaks a JSON schema (type, enum, properties, required, additionalProperties, items)."""
-    if isinstance(value, str) and value.startswith("$"):
+def violation(value: Any, schema: dict, calls: set[str], at: str = "arguments") -> str | None:
+    """What first breaks a JSON schema (type, enum, properties, required, additionalProperties, items).
+
+    The results of ``calls`` may stand anywhere; other texts with a ``$`` are just texts.
+    """
+    if isinstance(value, str) and value.startswith("$") and value[1:] in calls:
         return None  # known only when the tools run
     kind = schema.get("type")
     if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
@@ -50,11 +53,11 @@ def violation(value: Any, schema: dict, at: str = "arguments") -> str | None:
         for name in sorted(value):
             if name not in known and not schema.get("additionalProperties", True):
                 return f"{at} has unknown {name}"
-            if found := violation(value[name], known.get(name, {}), f"{at}.{name}"):
+            if found := violation(value[name], known.get(name, {}), calls, f"{at}.{name}"):
                 return found
     if isinstance(value, list):
         for i, item in enumerate(value):
-            if found := violation(item, schema.get("items", {}), f"{at}[{i}]"):
+            if found := violation(item, schema.get("items", {}), calls, f"{at}[{i}]"):
                 return found
     return None
 
@@ -62,6 +65,7 @@ def violation(value: Any, schema: dict, at: str = "arguments") -> str | None:
 def ordered_calls(calls: list[dict], tools: dict[str, dict]) -> list[tuple[dict, str | None]]:
     """A turn's calls, each after those it uses and else as given, with what is wrong with them."""
     parsed: dict[str | int, tuple[dict, str | None]] = {}
+    known = {call["id"] for call in calls if call["id"]}
     for place, call in enumerate(calls):
         name, problem = call["name"], None
         try:
@@ -70,7 +74,7 @@ def ordered_calls(calls: list[dict], tools: dict[str, dict]) -> list[tuple[dict,
             arguments, problem = call["arguments"], "arguments are not JSON"
         if name not in tools:
             problem = "unknown tool"
-        problem = problem or violation(arguments, tools[name]) or (None if call["id"] else "no identifier")
+        problem = problem or violation(arguments, tools[name], known) or (None if call["id"] else "no identifier")
         parsed.setdefault(call["id"] or place, ({"id": call["id"], "name": name, "arguments": arguments}, problem))
     uses = {i: sorted(references(call["arguments"]) & parsed.keys()) for i, (call, _) in parsed.items()}
     try:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm import decontamination, line_rules, near_duplicates, personal_data, repeated_passages
 from campaignlens.llm import sentence_pieces, token_counts, token_files, toxicity
-from campaignlens.llm.chat import format_chats
+from campaignlens.llm.chat import format_chats, ordered_calls
 from campaignlens.llm.components import connected_components
 from campaignlens.sources.committed import new_attempt
 
@@ -250,6 +250,13 @@ def test_calls_without_identifier_stay(spark):
     assert all(f'"x":{i}' in found[0].message for i in range(1, 5))
 
 
+def test_only_results_of_calls_escape_the_schema():
+    tools = {"add": {"type": "object", "properties": {"x": {"type": "integer"}}}}
+    calls = [{"id": i, "name": "add", "arguments": f'{{"x": {x}}}'} for i, x in (("a", 1), ("b", '"$a"'), ("c", '"$100"'), ("d", '"$"'))]  # made up for the test
+    wrong = "arguments.x is not of type integer"
+    assert {call["id"]: problem for call, problem in ordered_calls(calls, tools)} == {"a": None, "b": None, "c": wrong, "d": wrong}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
