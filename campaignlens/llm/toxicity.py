@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm.texts import map_rows
 
-#: Letters a-z are 1 to 26; all others share five codes; 0 ends a word.
+#: Letters a-z are 1 to 26; those of all scripts else are spread over five codes; 0 ends a word.
 LETTERS = 32
+#: Code points that may be letters; the last one is none.
+POINTS = 0x40000
 DECAY = 0.6
 #: Distances between a subsequence's letters: up to three letters may be inserted.
 GAPS = [(a, b) for a in range(1, 5) for b in range(1, 5) if a + b <= 5]
@@ -32,8 +34,8 @@ WITNESSES = 3
 
 def letter_table() -> np.ndarray:
     """Codes by code point: 255 for marks and digits, which are dropped."""
-    table = np.full(0x250, 255, np.uint8)
-    for point in range(0x250):
+    table = np.full(POINTS, 255, np.uint8)
+    for point in range(POINTS):
         letter = chr(point).lower()[0]
         if letter.isspace():
             table[point] = 0
@@ -49,7 +51,7 @@ TABLE = letter_table()
 
 def letters_of(text: str) -> np.ndarray:
     """A text as letter codes with a 0 before and after each word; letters written apart are joined."""
-    codes = TABLE[np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), "<u4"), 0x24F)]
+    codes = TABLE[np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), "<u4"), POINTS - 1)]
     codes = np.concatenate([[0], codes[codes != 255], [0]]).astype(np.int32)
     codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
     space = np.flatnonzero(codes == 0)

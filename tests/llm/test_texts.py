@@ -222,6 +222,17 @@ def test_toxicity(spark, docs, empty):
     assert 0 <= toxicity.fit(["a"], [1]).score("") <= 1 and 0 <= toxicity.fit([], []).score("x") <= 1
 
 
+def test_toxicity_in_other_scripts():
+    greek = str.maketrans("abdeinorst", "αβδεινορστ")
+    insults = ["ξυλοφαγ", "μπουζχα", "κλαψγκω"]  # made up for the test
+    harmless = [passage(5000 + i, 1).translate(greek) + passage(6000 + i, 1).translate(greek)[:2] for i in range(60)]  # as long as the insults
+    pick = np.random.default_rng(5)
+    texts = [" ".join([*pick.choice(harmless, 40), *(insults if i % 4 == 0 else [])]) for i in range(400)]
+    labels = np.arange(400) % 4 == 0
+    model = toxicity.fit(texts[:300], labels[:300].astype(int).tolist())
+    assert np.mean([(model.score(t) >= 0.5) == y for t, y in zip(texts[300:], labels[300:], strict=True)]) > 0.95
+
+
 def test_chats(spark):
     calls = "array<struct<id: string, name: string, arguments: string>>"
     schema = f"conv_id long, turn long, role string, text string, tool_calls {calls}, tool_call_id string, step int"
