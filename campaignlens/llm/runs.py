@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm import (
     decontamination,
+    languages,
     line_rules,
     near_duplicates,
     personal_data,
+    phrases,
     repeated_passages,
     sentence_pieces,
+    token_alignment,
     token_counts,
     token_files,
     toxicity,
@@ -101,3 +104,23 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document earlier ones already have, and a checksum of the rest."""
     found = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how common the pairs of tokens are that they link there."""
+    return token_alignment.align_tokens(
+        read(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of each document; a third of them, by a checksum of their id, is never learned from."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.expr("crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 3 = 1")
+    found = languages.identify_languages(docs, languages.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", F.size("spans").alias("n_spans"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))

@@ -100,15 +100,18 @@ UNCLEAR = re.compile("[\x1c-\x1f]")
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str):
+def encoder(tokenizer_file: str, special_tokens: bool = True):
     """A function from a text to its ids as little-endian 32-bit bytes.
 
-    It calls the tokenizer once for each distinct word that it meets.
+    It calls the tokenizer once for each distinct word that it meets.  Texts that name one of the
+    tokenizer's added tokens, as ``<|endoftext|>``, are encoded whole, with that token's id; without
+    ``special_tokens`` such names are plain text.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
+    names = [token.content for token in tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
 
     def direct(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -133,7 +136,7 @@ def encoder(tokenizer_file: str):
     chunks = Cache(chunk, 300_000)
 
     def encode(text: str) -> bytes:
-        return direct(text) if UNCLEAR.search(text) else b"".join(map(chunks.__getitem__, CHUNK.findall(text)))
+        return direct(text) if UNCLEAR.search(text) or any(name in text for name in names) else b"".join(map(chunks.__getitem__, CHUNK.findall(text)))
 
     return encode
 

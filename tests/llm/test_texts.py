@@ -32,7 +32,7 @@ LONG, SHARED = passage(1, 30_000), passage(2, 120)
 TEXTS = [
     None, "", " \n\t ", "Hello, world!", "hello world", "a b", "É x\x85y \x1cz 日本 😀", SHARED, SHARED, SHARED + " more",
     passage(3, 60) + "\n" + SHARED + "\n" + passage(4, 60), LONG, "same line\nsame line\n" * 40, passage(5, 49), passage(5, 50), passage(5, 50),
-    " ".join(["one two three"] * 50), "call 1.2.3.4 a@b.co 4242 4242 4242 4242 +1 (555) 555-0100",
+    " ".join(["one two three"] * 50), "call 1.2.3.4 a@b.co 4242 4242 4242 4242 +1 (555) 555-0100", "x <|endoftext|> y",
 ]
 
 
@@ -62,7 +62,6 @@ def test_token_files(spark, docs, empty, scratch_dir):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(BPE)
-    tokenizer.encode_special_tokens = True
     path = new_attempt(scratch_dir)
     token_files.write_token_files(docs, path, BPE, segment_tokens=100)
     start = 0
