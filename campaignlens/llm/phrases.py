@@ -9,11 +9,14 @@ The relation is stored in blocks, each with the occurrences of many texts of one
 an array in order: position ``i`` has the number of the phrase that starts there, or 0 at the
 end of a piece and where no frequent phrase starts.  Adjacent rows are thus neighbours, and
 the merge join reads a block once.  Groups are counted within blocks first, so even the most
-frequent word is only a row for each block.
+frequent word is only one entry for each block; these entries are dealt out by their key,
+packed, and added up.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -30,12 +33,31 @@ from campaignlens.llm.texts import stage, utf8
 ENDS = b".,;:!?\n\v\f\r"
 TO_END = bytes.maketrans(ENDS, b"." * len(ENDS))
 
-#: Rows of a block (``occurrences``) or of one of its groups (``number`` in the block, key, count).
-SCHEMA = "block long, lang string, occurrences binary, number long, word string, head long, tail long, n long"
-ARROW = pa.schema([
-    ("block", pa.int64()), ("lang", pa.string()), ("occurrences", pa.binary()), ("number", pa.int64()),
-    ("word", pa.string()), ("head", pa.int64()), ("tail", pa.int64()), ("n", pa.int64()),
+#: A row is a block (``occurrences``, their number ``n``) or its groups of one part (``groups``, ``words``).
+RELATION = pa.schema([
+    ("block", pa.int64()), ("lang", pa.string()), ("occurrences", pa.binary()), ("n", pa.int64()),
+    ("part", pa.int64()), ("groups", pa.binary()), ("words", pa.binary()),
 ])
+RELATION_DDL = "block long, lang string, occurrences binary, n long, part long, groups binary, words binary"
+#: A row is a frequent phrase, or the numbers of those that a block has (``kept``).
+COUNTED = pa.schema([
+    ("of_block", pa.int64()), ("kept", pa.binary()), ("phrase", pa.int64()), ("lang", pa.string()),
+    ("word", pa.string()), ("head", pa.int64()), ("tail", pa.int64()), ("a", pa.int64()),
+])
+COUNTED_DDL = "of_block long, kept binary, phrase long, lang string, word string, head long, tail long, a long"
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype(np.int64).tobytes(), 1)
+
+
+def expand(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.int64)
+
+
+def table(schema: pa.Schema, **columns) -> pa.Table:
+    size = len(next(iter(columns.values())))
+    return pa.table([pa.array(columns.get(f.name, [None] * size), f.type) for f in schema], schema=schema)
 
 
 class Numbers(dict):
@@ -49,17 +71,20 @@ class Numbers(dict):
         return number
 
 
-def rows(block: int, lang: str, occurrences: np.ndarray, **groups) -> pa.Table:
-    """A block's row and its groups' rows."""
-    size = len(groups["n"])
-    first = {"block": [block], "lang": [lang], "occurrences": [zstandard.compress(occurrences.astype(np.int64).tobytes(), 1)]}
-    other = {"block": np.full(size, block), "lang": [lang] * size, "number": np.arange(1, size + 1), **groups}
-    return pa.concat_tables(
-        pa.table([pa.array(part.get(f.name, [None] * n), f.type) for f in ARROW], schema=ARROW) for n, part in ((1, first), (size, other))
-    )
+def block_rows(block: int, lang: str, found: np.ndarray, part: np.ndarray, groups: np.ndarray, words: list[bytes] | None = None) -> pa.Table:
+    """A block and its groups, whose columns end with their number in the block and their count."""
+    order = np.argsort(part, kind="stable")
+    edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+    dealt = [order[start:end] for start, end in zip(edges, edges[1:], strict=False)]
+    texts = [zstandard.compress(b"\n".join(map(words.__getitem__, here.tolist())), 1) if words else None for here in dealt]
+    whole = table(RELATION, block=[block], lang=[lang], occurrences=[squeeze(found)], n=[int(np.count_nonzero(found))])
+    return pa.concat_tables([whole, table(
+        RELATION, block=[block] * len(dealt), lang=[lang] * len(dealt), part=part[[here[0] for here in dealt]] if dealt else [],
+        groups=[squeeze(groups[:, here]) for here in dealt], words=texts,
+    )])
 
 
-def word_occurrences(docs: DataFrame, block_words: int) -> DataFrame:
+def word_occurrences(docs: DataFrame, block_words: int, parts: int) -> DataFrame:
     """The first relation: every word, numbered within its block."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,49 +92,99 @@ def word_occurrences(docs: DataFrame, block_words: int) -> DataFrame:
         size, block = 0, TaskContext.get().partitionId() << 24
 
         def close() -> Iterator[pa.RecordBatch]:
-            for i, (lang, (numbers, parts)) in enumerate(held.items()):
-                found = np.concatenate(parts)
-                counts = np.bincount(found, minlength=len(numbers))[1:]
-                yield from rows(block + i, lang, found, word=[w.decode() for w in list(numbers)[1:]], n=counts).to_batches()
+            for i, (lang, (numbers, found)) in enumerate(held.items()):
+                found, words = np.concatenate(found), list(numbers)[1:]
+                part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts
+                groups = np.stack([np.arange(1, len(numbers)), np.bincount(found, minlength=len(numbers))[1:]])
+                yield from block_rows(block + i, lang, found, part, groups, words).to_batches()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = text.as_py().lower().translate(TO_END).replace(b".", b" . ").split()
-                numbers, parts = held.setdefault(lang, (Numbers(), []))
-                parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                parts.append(np.zeros(1, np.int32))
+                numbers, found = held.setdefault(lang, (Numbers(), []))
+                found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+                found.append(np.zeros(1, np.int32))
                 size += len(words) + 1
                 if size >= block_words:
                     yield from close()
                     block, size, held = block + len(held), 0, {}
         yield from close()
 
-    return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), utf8("text")).mapInArrow(write, SCHEMA)
-
-
-def extend(found: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
-    """The relation of phrases one word longer than those of ``found``, from its ``frequent`` groups alone."""
+    return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), utf8("text")).mapInArrow(write, RELATION_DDL)
+
+
+def count_groups(found: DataFrame, least: int) -> DataFrame:
+    """The phrases that occur at least ``least`` times, numbered anew, and where blocks have them."""
+
+    def count_words(part: int, rows: pa.Table) -> pa.Table:
+        total: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
+        blocks = []
+        for block, lang, groups, words in zip(*(rows[c] for c in ("block", "lang", "groups", "words")), strict=True):
+            numbers, counts = expand(groups.as_py()).reshape(2, -1)
+            blocks.append((block.as_py(), lang.as_py(), numbers, zstandard.decompress(words.as_py()).split(b"\n")))
+            here = total[lang.as_py()]
+            for word, n in zip(blocks[-1][3], counts.tolist(), strict=True):
+                here[word] += n
+        frequent = [(lang, word, n) for lang, words in total.items() for word, n in words.items() if n >= least]
+        phrase = {key[:2]: part + i for i, key in enumerate(frequent, 1)}
+        kept = []
+        for block, lang, numbers, words in blocks:
+            new = np.array([phrase.get((lang, word), 0) for word in words])
+            kept.append((block, squeeze(np.stack([numbers, new])[:, new > 0])))
+        langs, words, counts = zip(*frequent, strict=True) if frequent else ([], [], [])
+        phrases = table(COUNTED, phrase=list(phrase.values()), lang=langs, word=[word.decode() for word in words], a=counts)
+        return pa.concat_tables([phrases, table(COUNTED, of_block=[b for b, _ in kept], kept=[k for _, k in kept])])
+
+    def count_pairs(part: int, rows: pa.Table) -> pa.Table:
+        packed = [expand(groups.as_py()).reshape(4, -1) for groups in rows["groups"]]
+        head, tail, numbers, counts = np.concatenate(packed, axis=1)
+        order = np.lexsort((tail, head))
+        starts = np.flatnonzero((np.diff(head[order], prepend=-1) != 0) | (np.diff(tail[order], prepend=-1) != 0))
+        total = np.add.reduceat(counts[order], starts)
+        often = total >= least
+        phrase = np.where(often, part + np.cumsum(often), 0)
+        new = np.empty(len(order), np.int64)
+        new[order] = np.repeat(phrase, np.diff(starts, append=len(order)))
+        kept, done = [], 0
+        for groups in packed:
+            here = slice(done, done + groups.shape[1])
+            kept.append(squeeze(np.stack([numbers[here], new[here]])[:, new[here] > 0]))
+            done = here.stop
+        first = order[starts[often]]
+        phrases = table(COUNTED, phrase=phrase[often], head=head[first], tail=tail[first], a=total[often])
+        return pa.concat_tables([phrases, table(COUNTED, of_block=rows["block"].combine_chunks(), kept=kept)])
+
+    def count(key: tuple, rows: pa.Table) -> pa.Table:
+        return (count_pairs if rows["words"][0].as_py() is None else count_words)(key[0].as_py() << 32, rows)
+
+    groups = found.where("part IS NOT NULL").select("part", "block", "lang", "groups", "words")
+    return groups.groupBy("part").applyInArrow(count, COUNTED_DDL)
+
+
+def extend(found: DataFrame, counted: DataFrame, parts: int) -> DataFrame:
+    """The relation of phrases one word longer than those of ``found``, from its frequent groups alone."""
 
     def join(blocks: pa.Table, kept: pa.Table) -> pa.Table:
-        if not len(blocks) or not len(kept):
-            return ARROW.empty_table()
-        old = np.frombuffer(zstandard.decompress(blocks["occurrences"][0].as_py()), np.int64)
-        new = np.zeros(max(int(old.max(initial=0)), int(np.max(kept["number"].to_numpy()))) + 1, np.int64)
-        new[kept["number"].to_numpy()] = kept["phrase"].to_numpy()
+        old = expand(blocks["occurrences"][0].as_py())
+        numbers, phrase = np.concatenate([np.zeros((2, 1), np.int64), *(expand(k.as_py()).reshape(2, -1) for k in kept["kept"])], axis=1)
+        new = np.zeros(int(max(old.max(), numbers.max())) + 1, np.int64)
+        new[numbers] = phrase
         phrases = new[old]
         at = np.flatnonzero((phrases[:-1] != 0) & (phrases[1:] != 0))
-        pairs = np.stack([phrases[at], phrases[at + 1]])
-        order = np.lexsort(pairs[::-1])
-        starts = np.concatenate([[True], (np.diff(pairs[:, order]) != 0).any(axis=0)])[: len(at)]
+        head, tail = phrases[at], phrases[at + 1]
+        order = np.lexsort((tail, head))
+        starts = np.flatnonzero((np.diff(head[order], prepend=-1) != 0) | (np.diff(tail[order], prepend=-1) != 0))
+        counts = np.diff(starts, append=len(at))
         longer = np.zeros(len(old), np.int64)
-        longer[at[order]] = np.cumsum(starts)
-        firsts = np.flatnonzero(starts)
-        head, tail = pairs[:, order[firsts]]
-        return rows(blocks["block"][0].as_py(), blocks["lang"][0].as_py(), longer, head=head, tail=tail, n=np.diff(firsts, append=len(at)))
+        longer[at[order]] = np.repeat(np.arange(1, len(starts) + 1), counts)
+        head, tail = head[order[starts]], tail[order[starts]]
+        part = (head * 31 + tail) % parts
+        groups = np.stack([head, tail, np.arange(1, len(starts) + 1), counts])
+        return block_rows(blocks["block"][0].as_py(), blocks["lang"][0].as_py(), longer, part, groups)
 
-    kept = found.where("number IS NOT NULL").join(frequent.select("lang", *key, "phrase"), ["lang", *key]).selectExpr("block AS of_block", "number", "phrase")
-    blocks = found.where("occurrences IS NOT NULL").select("block", "lang", "occurrences")
-    return blocks.groupBy("block").cogroup(kept.groupBy("of_block")).applyInArrow(join, SCHEMA)
+    blocks = found.where("part IS NULL").select("block", "lang", "occurrences")
+    kept = counted.where("of_block IS NOT NULL").select("of_block", "kept")
+    return blocks.groupBy("block").cogroup(kept.groupBy("of_block")).applyInArrow(join, RELATION_DDL)
 
 
 def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, best: int = 2000, block_words: int = 1 << 20) -> DataFrame:
@@ -126,24 +201,24 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     by score, then ``a``, then phrase.  NULL texts have no words and a NULL language is ``und``.  Repeated rows count
     again; other columns are ignored.  Counts may reach 10^12.
     """
-    found = stage(word_occurrences(docs, block_words), "phrases")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = stage(word_occurrences(docs, block_words, parts), "phrases")
     totals = found.groupBy("lang").agg(F.sum("n").alias("n"))
-    key, lengths = ["word"], []
+    lengths = []
     for length in range(1, longest + 1):
-        counts = found.where("number IS NOT NULL").groupBy("lang", *key).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-        frequent = stage(counts.select((F.monotonically_increasing_id() + 1).alias("phrase"), "*"), "phrases")
+        counted = stage(count_groups(found, least), "phrases")
+        named = counted.where("phrase IS NOT NULL")
         if length == 1:
-            named = frequent.selectExpr("phrase", "lang", "word AS text", "word AS last", "a", "CAST(array() AS ARRAY<BIGINT>) AS heads", "CAST(array() AS ARRAY<BIGINT>) AS tails")
+            named = named.selectExpr("phrase", "lang", "word AS text", "word AS last", "a", "CAST(array() AS ARRAY<BIGINT>) AS heads", "CAST(array() AS ARRAY<BIGINT>) AS tails")
         else:
             # A longer phrase is its head and the last word of its tail; their cuts are its cuts but one.
-            head = lengths[-1].selectExpr("phrase AS head", "text AS head_text", "heads || array(a) AS heads")
+            head = lengths[-1].selectExpr("phrase AS head", "lang", "text AS head_text", "heads || array(a) AS heads")
             tail = lengths[-1].selectExpr("phrase AS tail", "last", "array(a) || tails AS tails")
-            named = frequent.join(head, "head").join(tail, "tail").selectExpr("phrase", "lang", "concat(head_text, ' ', last) AS text", "last", "a", "heads", "tails", "head", "tail")
-            named = stage(named, "phrases")
+            named = named.drop("lang").join(head, "head").join(tail, "tail")
+            named = stage(named.selectExpr("phrase", "lang", "concat(head_text, ' ', last) AS text", "last", "a", "heads", "tails", "head", "tail"), "phrases")
         lengths.append(named)
         if length < longest:
-            found = stage(extend(found, frequent, key), "phrases")
-            key = ["head", "tail"]
+            found = stage(extend(found, counted, parts), "phrases")
 
     wide = "CAST({} AS DECIMAL(15,0))".format
     score = f"({wide('a')} * {wide('a')} * 1000000) div ({wide('l')} * {wide('r')})"
