@@ -112,18 +112,18 @@ class Model:
         gain = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, [best]]]), axis=0)
         if (gain - np.minimum.accumulate(gain)).max() <= self.penalty / 2:
             return np.full(len(scores), best)  # no stretch of words is worth a change
-        come, last = np.empty(scores.shape, np.int32), scores[0]
-        stay = np.arange(scores.shape[1])
-        for i in range(1, len(scores)):
-            top = int(np.argmax(last))
-            change = last < last[top] - self.penalty
-            come[i] = np.where(change, top, stay)
-            last = np.where(change, last[top] - self.penalty, last) + scores[i]
-        path = np.empty(len(scores), np.int64)
-        path[-1] = np.argmax(last)
-        for i in range(len(scores) - 1, 0, -1):
-            path[i - 1] = come[i, path[i]]
-        return path
+        # One word after the other, in plain lists: languages are few, and words many.
+        rows = scores.tolist()
+        last, came = rows[0], []
+        for row in rows[1:]:
+            top = max(last)
+            changed = top - self.penalty
+            came.append((last.index(top), [total < changed for total in last]))
+            last = [(changed if total < changed else total) + score for total, score in zip(last, row, strict=True)]
+        path = [last.index(max(last))]
+        for top, change in reversed(came):
+            path.append(top if change[path[-1]] else path[-1])
+        return np.array(path[::-1])
 
     def label(self, text: str) -> tuple[str, float, list[dict]]:
         """The language with most letters, their share, and the spans of all languages."""
