@@ -80,6 +80,54 @@ def campaign_spend_anomalies(ads: AdTables, days: int = 28, least_days: int = 7,
     return scored.drop("_varies").withColumn("is_anomaly", F.coalesce(unusual, F.lit(False)))
 
 
+def campaign_spend_forecast(ads: AdTables) -> DataFrame:
+    """Each campaign's expected daily spend by exponential smoothing of its own history.
+
+    The series runs from a campaign's first day to the latest day of all, days without rows being 0.  The level moves
+    by a share ``alpha`` of each day's error; of nine shares the one with the least error counts.  ``rmse`` is the usual
+    error of the next day's forecast.
+    """
+    daily = (
+        platform_rows(ads)
+        .where("ad_date IS NOT NULL")
+        .groupBy(*CAMPAIGN, "ad_date")
+        .agg(F.coalesce(F.sum("spend"), F.lit(0)).cast("double").alias("spend"))
+    )
+    until_next = "datediff(coalesce(get(rows, i + 1).ad_date, date_add(latest, 1)), row.ad_date)"
+    smoothed = """transform(array(0.1D, 0.2D, 0.3D, 0.4D, 0.5D, 0.6D, 0.7D, 0.8D, 0.9D), alpha -> aggregate(
+        slice(series, 2, size(series)), struct(series[0] AS level, 0D AS squares),
+        (at, spend) -> struct(at.level + alpha * (spend - at.level) AS level, at.squares + (spend - at.level) * (spend - at.level) AS squares),
+        at -> struct(at.squares, alpha, at.level)))"""
+    return (
+        daily.groupBy(*CAMPAIGN)
+        .agg(F.array_sort(F.collect_list(F.struct("ad_date", "spend"))).alias("rows"))  # as many as there are days
+        .withColumn("latest", daily.agg(F.max("ad_date")).scalar())
+        .selectExpr(*CAMPAIGN, f"flatten(transform(rows, (row, i) -> concat(array(row.spend), array_repeat(0D, {until_next} - 1)))) AS series")
+        .selectExpr(*CAMPAIGN, "CAST(size(series) AS BIGINT) AS days", f"array_min({smoothed}) AS best")
+        .selectExpr(*CAMPAIGN, "days", "best.alpha", "round(sqrt(try_divide(best.squares, days - 1)), 6) AS rmse", "round(best.level, 6) AS daily_forecast")
+    )
+
+
+def campaign_marginal_return(ads: AdTables, least_weeks: int = 3) -> DataFrame:
+    """What one more unit of weekly spend came with in value, against the average return.
+
+    The marginal return is the slope of a straight line through a campaign's weeks.
+    """
+    weeks = (
+        platform_rows(ads)
+        .where("ad_date IS NOT NULL")
+        .groupBy(*CAMPAIGN, period_start(F.col("ad_date"), "week").alias("week"))
+        .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("spend", "value")))
+    )
+    varies = f"count(*) >= {least_weeks} AND min(spend) < max(spend)"
+    return weeks.groupBy(*CAMPAIGN).agg(
+        F.count("*").alias("weeks"),
+        F.expr("round(try_divide(sum(value), sum(spend)), 6)").alias("average_return"),
+        F.expr(f"round(IF({varies}, regr_slope(value, spend), NULL), 6)").alias("marginal_return"),
+        F.expr(f"round(IF({varies} AND min(value) < max(value), corr(spend, value), NULL), 6)").alias("correlation"),
+    )
+
+
 def _label(tag: Column) -> Column:
     return F.lower(F.btrim(decode_tag(tag), F.lit(" \t\n\x0b\f\r")))
 

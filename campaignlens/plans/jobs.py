@@ -20,6 +20,7 @@ from campaignlens.operators import ads as ops
 from campaignlens.sources import committed
 from campaignlens.sources.schemas import MEASURES
 from campaignlens.sources.tables import AdTables
+from campaignlens.sources.versions import Store, Version
 
 UNIFIED_COLUMNS = [
     "platform",
@@ -190,30 +191,38 @@ def merge_totals(*tables: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(spark: SparkSession, base: str, batch_rows: DataFrame, batch_id: str) -> str:
-    """Merge one batch into the stored totals table by key; return the committed version.
+MERGED_TABLE = (
+    "platform string, ad_date date, campaign string, adset string, ttl_spend long, ttl_impressions long,"
+    " ttl_clicks long, ttl_leads long, ttl_value long, row_count long, month string"
+)
 
-    A version holds the totals (``data``) and the ids of the batches it
-    includes (``batches``).  A batch already included is skipped, so a
-    replay after a stop is not counted twice; since totals are sums, the
-    final table does not depend on how rows were split into batches or on
+
+def merge_batch(spark: SparkSession, base: str, batch_rows: DataFrame, batch_id: str) -> Version:
+    """Merge one batch into the stored totals table by key; return the version that has it.
+
+    Totals are stored by month, and only the months of the batch are written anew.  A batch already included is
+    skipped, so a replay after a stop is not counted twice.  Of two merges at once the second starts over from the
+    first one's result.  Since totals are sums, the table does not depend on how rows were split into batches or on
     their order.
     """
-    current = committed.latest_committed(spark, base)
-    if current is not None:
-        applied = spark.read.parquet(f"{current}/batches")
-        if applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return current
-        merged = merge_totals(spark.read.parquet(f"{current}/data"), batch_totals(batch_rows))
-        batches = applied.unionByName(spark.createDataFrame([(batch_id,)], "batch_id string"))
-    else:
-        merged = merge_totals(batch_totals(batch_rows))
-        batches = spark.createDataFrame([(batch_id,)], "batch_id string")
-    return committed.write_committed(merged, base, parts={"data": merged, "batches": batches})
+    store = Store(spark, base)
+
+    def by_month(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("month", F.coalesce(F.date_format("ad_date", "yyyy-MM"), F.lit("undated")))
+
+    def change(version: Version) -> Version | None:
+        if version.has_batch(batch_id, 0):
+            return None
+        new = batch_totals(batch_rows)
+        months = [row[0] for row in by_month(batch_rows.select("ad_date").distinct()).select("month").distinct().collect()]
+        merged = by_month(merge_totals(store.read("totals", MERGED_TABLE, version, months), new))
+        return version.with_folders("totals", store.write(merged, "totals", "month"), version.folders("totals", months)).with_batch(batch_id, 0)
+
+    return store.update(change)
 
 
 def read_merged_totals(spark: SparkSession, base: str) -> DataFrame:
-    return committed.read_committed(spark, base).select(*MERGE_COLUMNS)
+    return Store(spark, base).read("totals", MERGED_TABLE).select(*MERGE_COLUMNS)
 
 
 # Refresh of the fifteen marketing reports.

@@ -8,12 +8,17 @@ the declared schemas and returns the report lazily; nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignlens.plans import ad_reports, campaign_money, jobs, quality, shop_reports, utm_reports, web_reports
+from campaignlens.plans import ad_reports, campaign_money, jobs, quality, shop_reports, utm_reports, visitor_jobs, visitor_reports, web_reports
 from campaignlens.sources import committed
 from campaignlens.sources.schemas import WEB_EVENTS
 from campaignlens.sources.tables import load_ads, load_events, scan_table
+from campaignlens.sources.versions import Store
 
 # Home URL of the web store; removing it from landing URLs gives page paths.
 SITE_PREFIX = "https://store.example.com/"
@@ -283,6 +288,34 @@ def campaign_web_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_money.campaign_web_return(load_ads(spark, data_dir), load_events(spark, data_dir), scan_table(spark, data_dir, "web_event_items"))
 
 
+def campaign_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_money.campaign_spend_forecast(load_ads(spark, data_dir))
+
+
+def campaign_marginal_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_money.campaign_marginal_return(load_ads(spark, data_dir))
+
+
+def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_reports.rolling_active_visitors(load_events(spark, data_dir))
+
+
+def campaign_removal_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_reports.campaign_removal_credit(load_events(spark, data_dir))
+
+
+def frequent_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_reports.frequent_event_sequences(load_events(spark, data_dir))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_reports.purchase_propensity(load_events(spark, data_dir))
+
+
+def automated_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_reports.automated_visitors(load_events(spark, data_dir))
+
+
 # Jobs that write tables.  They write under the session's shared
 # ``spark.checkpoint.dir`` and return the stored result.
 
@@ -308,37 +341,64 @@ MARKETING_REPORTS = {
 
 def unified_ad_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = committed.work_dir(spark, "unified_ad_facts")
-    jobs.write_unified_ad_facts(load_ads(spark, data_dir), base)
-    return jobs.read_unified_ad_facts(spark, base)
+    written = jobs.write_unified_ad_facts(load_ads(spark, data_dir), base)
+    return spark.read.parquet(f"{written}/data").select(*jobs.UNIFIED_COLUMNS)
 
 
 def quarantine_undated_ad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     base = committed.work_dir(spark, "ad_rows_by_date_quality")
-    jobs.write_quarantine(load_ads(spark, data_dir), base)
-    return committed.read_committed(spark, base, part="quarantined").select(*jobs.QUARANTINE_COLUMNS)
+    written = jobs.write_quarantine(load_ads(spark, data_dir), base)
+    return spark.read.parquet(f"{written}/quarantined").select(*jobs.QUARANTINE_COLUMNS)
 
 
 def dedupe_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     base = committed.work_dir(spark, "web_events_deduplicated")
-    jobs.write_deduped_events(load_events(spark, data_dir), base)
-    return committed.read_committed(spark, base, schema=WEB_EVENTS).select(*WEB_EVENTS.fieldNames())
+    written = jobs.write_deduped_events(load_events(spark, data_dir), base)
+    return spark.read.schema(WEB_EVENTS).parquet(f"{written}/data").select(*WEB_EVENTS.fieldNames())
 
 
 def flatten_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load_events(spark, data_dir)
     base = committed.work_dir(spark, "web_events_flat")
-    jobs.write_flat_events(events, base)
+    written = jobs.write_flat_events(events, base)
     schema = jobs.flat_events(events).schema
-    return committed.read_committed(spark, base, schema=schema).select(*jobs.FLAT_EVENT_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{written}/data").select(*jobs.FLAT_EVENT_COLUMNS)
+
+
+def _new_store(spark: SparkSession, name: str) -> Store:
+    return Store(spark, f"{committed.work_dir(spark, name)}/{uuid.uuid4().hex}")
+
+
+def unique_visitors_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the event log by day, then count from the stored summaries."""
+    store = _new_store(spark, "daily_visitors")
+    visitor_jobs.update_daily_visitors(store, load_events(spark, data_dir))
+    return visitor_jobs.unique_visitors_by_period(store)
+
+
+def expire_visitor_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both event tables by shard and delete visitors who stayed away."""
+    store = _new_store(spark, "visitor_data")
+    tables = {name: scan_table(spark, data_dir, name) for name in ("web_events", "web_event_items")}
+    visitor_jobs.store_by_shard(store, tables)
+    return visitor_jobs.expire_visitor_data(store, tables)
 
 
 REFRESH_INPUTS = ("fb_ads_daily", "google_ads_daily", "fb_campaign_dim", "fb_adset_dim", "web_events")
 
 
+def _code_version() -> str:
+    """A short name for this library's code, which changes with any of its report modules."""
+    code = hashlib.sha256()
+    for file in sorted(Path(__file__).parent.rglob("*.py")):
+        code.update(file.read_bytes())
+    return code.hexdigest()[:12]
+
+
 def report_refresh_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all reports; a run over the same files resumes where the last one stopped."""
+    """Refresh all reports; a run of the same code over the same files resumes where the last one stopped."""
     inputs = committed.fingerprint(spark, [f"{data_dir}/{table}.parquet" for table in REFRESH_INPUTS])
-    base = committed.work_dir(spark, f"report_refresh/{inputs}")
+    base = committed.work_dir(spark, f"report_refresh/{inputs}-{_code_version()}")
     return jobs.refresh_reports(spark, data_dir, base, MARKETING_REPORTS)
 
 

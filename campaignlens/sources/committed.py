@@ -30,8 +30,9 @@ def _fs(spark: SparkSession, path: str):
 
 def new_attempt(base: str) -> str:
     """Path of a fresh attempt folder (sortable by creation time)."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{base.rstrip('/')}/{PREFIX}{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
+    return f"{base.rstrip('/')}/{PREFIX}{stamp}-{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def commit(spark: SparkSession, attempt: str) -> str:
@@ -118,3 +119,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="campaignlens-")
         spark.conf.set("spark.checkpoint.dir", root)
     return f"{root.rstrip('/')}/campaignlens/{name}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that are needed several times to the shared work folder, and read them from there."""
+    path = f"{work_dir(df.sparkSession, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

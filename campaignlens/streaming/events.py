@@ -5,30 +5,21 @@ re-deliveries land there) with the declared schema and keeps its result
 current.  State lives in the query's checkpoint folder, so a restarted
 query resumes where it stopped.  Two shapes are used:
 
-* **Fact streams** (funnel, landing pages) keep no state at all: each
-  micro-batch drops its own repeated (group, session, step) facts and
-  writes them into a folder named after its batch id.  Readers drop
-  repeats across batches when they compute the shares with a small batch
-  query over the facts (distinct counts are not streaming aggregates), and
-  a replayed batch overwrites its own folder, so nothing is counted twice.
-* **The deduplicating stream** (``dropDuplicates``) appends new distinct
-  events to a Parquet file sink, which is exactly-once through its own
-  commit log.  Its state holds a 32-byte SHA-256 digest per distinct event
-  rather than the event itself (parameter arrays included), so it stays a
-  small fraction of the log's size.
+* **Fact streams** (funnel, landing pages), the **deduplicating stream** and the **session
+  stream** keep no state: every micro-batch goes into a store in one step, see
+  :mod:`~campaignlens.streaming.stores`.  Distinct counts are computed from the stored facts
+  with a small batch query, as they are not streaming aggregates.
 * **Aggregating streams** emit changed groups each micro-batch (update
   mode) through ``foreachBatch``; each change row carries its batch id and
   the current view keeps the newest row per key.  A replayed batch writes
   identical rows, so replays never double-count.
 
-No watermark is set, so events arriving any number of days late are
-still counted; the price is state that grows with the distinct keys of the
-deduplicating and session streams, spread over the state store partitions.
+Events arriving any number of days late are counted like all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +30,8 @@ from campaignlens.operators.aggregates import funnel_counts
 from campaignlens.plans.web_reports import RATE_NAMES
 from campaignlens.sources.schemas import WEB_EVENTS
 from campaignlens.sources.tables import shard_between
+from campaignlens.sources.versions import Store
+from campaignlens.streaming import stores
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,33 +55,15 @@ def _await(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _append_batch_facts(rows: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    """Write each micro-batch's distinct rows to ``sink_dir/batch_id=<id>``, keeping no state."""
-    root = sink_dir.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates().write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-    writer = rows.writeStream.foreachBatch(write)
-    return _await(_run(writer, checkpoint_dir, available_now), available_now)
-
-
-def read_facts(spark: SparkSession, sink_dir: str, columns: list[str]) -> DataFrame:
-    """Facts written by a fact stream, every batch, without the batch id."""
-    return spark.read.parquet(sink_dir).select(*columns)
-
-
-def _append_distinct(rows: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool, partition_by=None):
-    writer = rows.writeStream.format("parquet").option("path", sink_dir).outputMode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return _await(_run(writer, checkpoint_dir, available_now), available_now)
+def read_facts(spark: SparkSession, sink_dir: str, columns: str) -> DataFrame:
+    """Facts written by a fact stream; each batch's are distinct."""
+    return Store(spark, sink_dir).read("facts", columns)
 
 
 # Campaign funnel
 
 FUNNEL_KEYS = ["event_date", "campaign", "source", "medium"]
-FUNNEL_FACT_COLUMNS = [*FUNNEL_KEYS, "session_key", "event_name"]
+FUNNEL_FACTS = "event_date date, campaign string, source string, medium string, session_key string, event_name string"
 
 
 def funnel_facts(events: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -116,11 +91,11 @@ def start_funnel_stream(
 ) -> StreamingQuery:
     """Keep the funnel facts current as event files arrive (read them with :func:`read_funnel_facts`)."""
     facts = funnel_facts(read_event_stream(spark, source_dir, max_files_per_trigger), start, end)
-    return _append_batch_facts(facts, sink_dir, checkpoint_dir, available_now)
+    return stores.start_stream(facts, sink_dir, checkpoint_dir, stores.append_facts, available_now)
 
 
 def read_funnel_facts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return read_facts(spark, sink_dir, FUNNEL_FACT_COLUMNS)
+    return read_facts(spark, sink_dir, FUNNEL_FACTS)
 
 
 def funnel_from_facts(facts: DataFrame) -> DataFrame:
@@ -134,7 +109,7 @@ def funnel_from_facts(facts: DataFrame) -> DataFrame:
 # Landing page conversion
 
 
-LANDING_FACT_COLUMNS = ["kind", "session_key", "page_path"]
+LANDING_FACTS = "kind string, session_key string, page_path string"
 
 
 def landing_facts(events: DataFrame, site_prefix: str, start: str | None, end: str | None) -> DataFrame:
@@ -163,11 +138,11 @@ def start_landing_stream(
 ) -> StreamingQuery:
     """Keep the landing facts current as event files arrive (read them with :func:`read_landing_facts`)."""
     facts = landing_facts(read_event_stream(spark, source_dir, max_files_per_trigger), site_prefix, start, end)
-    return _append_batch_facts(facts, sink_dir, checkpoint_dir, available_now)
+    return stores.start_stream(facts, sink_dir, checkpoint_dir, stores.append_facts, available_now)
 
 
 def read_landing_facts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return read_facts(spark, sink_dir, LANDING_FACT_COLUMNS)
+    return read_facts(spark, sink_dir, LANDING_FACTS)
 
 
 def landing_conversion_from_facts(facts: DataFrame) -> DataFrame:
@@ -196,50 +171,23 @@ def start_event_dedup_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Emit every distinct event once, whenever its repeats arrive.
+    """Store every distinct event once, whenever its repeats arrive.
 
     Events are equal when every column, the whole parameter array included,
-    is equal.  The state keeps the :func:`event_digest` of each distinct
-    event seen so far; two different events would only merge if their
-    SHA-256 digests collided.
+    is equal.  Two different events would only merge if their SHA-256 digests
+    collided.
     """
     events = read_event_stream(spark, source_dir, max_files_per_trigger)
-    distinct = events.withColumn("_digest", event_digest()).dropDuplicates(["_digest"]).drop("_digest")
-    return _append_distinct(distinct, sink_dir, checkpoint_dir, available_now, ["table_suffix"])
-
-
-def event_digest() -> Column:
-    """SHA-256 (32 bytes) of the whole event written as JSON; equal events give equal digests.
-
-    The schema is fixed, so the JSON text differs whenever any value does.
-    """
-    row = F.struct(*[F.col(c) for c in WEB_EVENTS.fieldNames()])
-    return F.unhex(F.sha2(F.to_json(row), 256))
+    return stores.start_stream(events, sink_dir, checkpoint_dir, stores.append_distinct_events, available_now)
 
 
 def read_deduped(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.schema(WEB_EVENTS).parquet(sink_dir).select(*WEB_EVENTS.fieldNames())
+    return Store(spark, sink_dir).read(stores.EVENTS, WEB_EVENTS)
 
 
 # Sessions
 
 
-SESSION_KEYS = ["user_pseudo_id", "session_id"]
-
-
-def session_state(events: DataFrame) -> DataFrame:
-    """Per (visitor, session id) pair: time range, event count and funnel flags."""
-    rows = events.select("user_pseudo_id", "event_timestamp", "event_name", ev.session_id().alias("session_id"))
-    rows = rows.where(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
-    return rows.groupBy(*SESSION_KEYS).agg(
-        F.min("event_timestamp").alias("first_ts"),
-        F.max("event_timestamp").alias("last_ts"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.bool_or(F.col("event_name") == "add_to_cart").alias("has_add_to_cart"),
-        F.bool_or(F.col("event_name") == "purchase").alias("has_purchase"),
-    )
-
-
 def _append_changes(change_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(change_dir)
@@ -250,15 +198,14 @@ def _append_changes(change_dir: str):
 def start_sessionize_stream(
     spark: SparkSession,
     source_dir: str,
-    change_dir: str,
+    sink_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per-session state; late events update sessions already emitted."""
-    state = session_state(read_event_stream(spark, source_dir, max_files_per_trigger))
-    writer = state.writeStream.outputMode("update").foreachBatch(_append_changes(change_dir))
-    return _await(_run(writer, checkpoint_dir, available_now), available_now)
+    """Keep each session's summary; late events update sessions already stored."""
+    events = read_event_stream(spark, source_dir, max_files_per_trigger)
+    return stores.start_stream(events, sink_dir, checkpoint_dir, stores.append_sessions, available_now)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -267,13 +214,27 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
 
 
-def sessions_from_changes(changes: DataFrame) -> DataFrame:
-    current = latest_per_key(changes, SESSION_KEYS)
+def read_sessions(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The newest summary of each session."""
+    current = stores.newest_sessions(Store(spark, sink_dir).read(stores.SESSIONS, stores.SESSION_LOG))
     return current.select(
-        *SESSION_KEYS,
+        *stores.SESSION_KEYS,
         ev.event_time(F.col("first_ts")).alias("first_event_time"),
         ev.event_time(F.col("last_ts")).alias("last_event_time"),
         "event_count",
         "has_add_to_cart",
         "has_purchase",
     )
+
+
+def start_event_and_session_stream(
+    spark: SparkSession,
+    source_dir: str,
+    sink_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append all events and their sessions to one store, which ``compact_stream_stores`` keeps in shape."""
+    events = read_event_stream(spark, source_dir, max_files_per_trigger)
+    return stores.start_stream(events, sink_dir, checkpoint_dir, stores.append_events_and_sessions, available_now)

@@ -8,6 +8,7 @@ import tempfile
 from campaignlens.plans import web_reports
 from campaignlens.sources.tables import load_events
 from campaignlens.streaming import events as event_streams
+from campaignlens.streaming import stores
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
 
@@ -45,7 +46,7 @@ def test_landing_stream_keeps_no_state_and_equals_batch(spark, scratch_dir):
 
 def test_digests_separate_every_distinct_event(spark):
     events = load_events(spark, os.path.join(data_root(), "odd"))
-    keyed = events.withColumn("_digest", event_streams.event_digest())
+    keyed = events.withColumn("_digest", stores.event_digest())
     assert keyed.select("_digest").distinct().count() == events.distinct().count()
 
 
