@@ -168,16 +168,16 @@ def hash_order(word: bytes) -> int:
     return zlib.crc32(word)
 
 
-def train(labelled: DataFrame, most_rows: int = 4000) -> Model:
-    """Fit on at most ``most_rows`` rows of ``text`` and ``toxic`` (0 or 1), chosen by a hash of the text."""
-    rows = (
-        labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
-        .select("text", "toxic")
-        .orderBy(F.xxhash64("text"), "text", "toxic")
-        .limit(most_rows)
-        .collect()
-    )
-    return fit([row[0] for row in rows], [row[1] for row in rows])
+def train(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) -> Model:
+    """Fit on the texts of at most ``most_rows`` labels, chosen by a hash of their ``doc_id``.
+
+    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  The labels are chosen
+    first, so no more texts than these are moved.  NULL texts and labels are left out.
+    """
+    chosen = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows)
+    rows = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect()
+    texts, toxic = zip(*sorted(map(tuple, rows)), strict=True) if rows else ([], [])
+    return fit(list(texts), list(toxic))
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
