@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.llm.texts import map_rows, stage, utf8, window_hashes, word_hashes
+from campaignlens.llm.texts import make_room, map_rows, stage, utf8, window_hashes, word_hashes
 
 ANCHOR_WORDS = 10
 #: The sketch has a row of cells for each multiplier; these are odd numbers without meaning.
@@ -52,13 +52,24 @@ def cells(hashes: np.ndarray, cell_bits: int) -> np.ndarray:
     return ((hashes * MULTIPLIERS[:, None]) >> np.uint64(64 - cell_bits)) | rows
 
 
+def bits_for(docs: DataFrame) -> int:
+    """Size of the sketch: a cell for every eight characters, so that few unique windows pass at any size of input.
+
+    At most 2^28 cells a row, whose flags take 64 MB; beyond 2 GB of text more and more unique windows pass, which
+    costs time but no results.
+    """
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return min(28, max(15, (size // 8).bit_length()))
+
+
 def repeated_cells(docs: DataFrame, window: int, cell_bits: int) -> Broadcast:
     """Flags of the sketch cells that count two documents or more.
 
-    Their size is fixed by ``cell_bits``: 16 MB at 26.
+    They take 16 MB for 26 ``cell_bits``, and twice that for each further one.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room(__name__)
         held, size = [], 0
 
         def counts() -> pa.RecordBatch:
@@ -103,7 +114,7 @@ def candidates(words: list[bytes], window: int, flags: np.ndarray, cell_bits: in
     return starts, window_hashes(hashes, window)[starts] if len(starts) else np.zeros(0, np.uint64)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, cell_bits: int = 26) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, cell_bits: int | None = None) -> DataFrame:
     """Texts without the words of any window that also starts in a document with a smaller ``doc_id``.
 
     A window is ``window`` consecutive words (cut at ASCII white space) of one
@@ -112,6 +123,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cell_bits: int =
     short texts lose nothing.  Rows that repeat a ``doc_id`` are not earlier than each
     other; rows without one lose nothing.  Other columns are ignored.
     """
+    cell_bits = cell_bits or bits_for(docs)
     flags = repeated_cells(docs, window, cell_bits)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text"))
 
