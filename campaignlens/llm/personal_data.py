@@ -89,7 +89,7 @@ def accounts(text: str) -> Iterator[tuple[int, int]]:
 
 #: Kind, pattern, check of a match, score alone, words that raise the score.  Account numbers have their own search.
 RULES = [
-    ("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), lambda m: all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.split(".")), 0.6, "ip address server host login"),
+    ("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), lambda m: all(len(n := p.lstrip("0")) < 4 and int(n or 0) < 256 for p in m.split(".")), 0.6, "ip address server host login"),
     ("card", re.compile(r"[0-9](?:[ -]?[0-9])++"), lambda m: 16 <= len(d := digits_of(m)) <= 19 and luhn(d), 0.7, "card visa mastercard credit debit payment karte carte tarjeta"),
     ("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda m: 8 <= len(digits_of(m)) <= 15, 0.7, "phone call tel mobile fax telefon téléphone teléfono"),
     ("iban", None, None, 0.8, "iban bank account konto compte cuenta"),
