@@ -62,16 +62,38 @@ def violation(value: Any, schema: dict, calls: set[str], at: str = "arguments")
     return None
 
 
+MOST_LEVELS = 200
+
+
+def parsed_arguments(text: str | None) -> tuple[Any, str | None]:
+    """The value of a JSON text, or the text itself and what is wrong with it."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        value = json.loads(text or "{}", parse_constant=refuse)
+        inner = [value]
+        for _ in range(MOST_LEVELS):
+            inner = [x for v in inner if isinstance(v, dict | list) for x in (v.values() if isinstance(v, dict) else v)]
+        if inner:
+            return text, "arguments are nested too deeply"
+        canonical(value).encode()  # fails for half a character, as in "\ud800"
+        return value, None
+    except RecursionError:
+        return text, "arguments are nested too deeply"
+    except ValueError:
+        return text, "arguments are not JSON"
+
+
 def ordered_calls(calls: list[dict], tools: dict[str, dict]) -> list[tuple[dict, str | None]]:
     """A turn's calls, each after those it uses and else as given, with what is wrong with them."""
+    calls = [call or {"id": None, "name": None, "arguments": None} for call in calls]
     parsed: dict[str | int, tuple[dict, str | None]] = {}
     known = {call["id"] for call in calls if call["id"]}
     for place, call in enumerate(calls):
-        name, problem = call["name"], None
-        try:
-            arguments = json.loads(call["arguments"] or "{}")
-        except ValueError:
-            arguments, problem = call["arguments"], "arguments are not JSON"
+        name = call["name"]
+        arguments, problem = parsed_arguments(call["arguments"])
         if name not in tools:
             problem = "unknown tool"
         problem = problem or violation(arguments, tools[name], known) or (None if call["id"] else "no identifier")
@@ -94,7 +116,8 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     calls follow in topological order.
 
     A call without result has a NULL ``content``; a result without call keeps its own turn,
-    at step -1; of an identifier used twice in a chat the first call counts; calls without one (NULL
+    at step -1; arguments that are no proper JSON stay as text, with a ``problem``, and a NULL call has an unknown tool;
+    of an identifier used twice in a chat the first call counts; calls without one (NULL
     or empty) all stay, without result and with a ``problem``.  NULL texts stay NULL, repeated results are kept, and other columns are ignored.  No step needs a whole
     chat in one place, so chats may be of any length.
     """
