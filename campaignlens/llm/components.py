@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before = stage(links, "components"), None
     while True:
-        found = links.agg(F.count("*"), F.sum("a"), F.sum("b"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if found == before or not found[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = found
