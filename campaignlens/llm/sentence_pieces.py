@@ -138,6 +138,12 @@ def merges_apart(model: Pieces, steps: dict[int, tuple], left: int, right: int)
             j += 1
 
 
+def merge_table(model: Pieces) -> Cache:
+    """Whether the merge rules keep two neighbouring pieces apart, by pair."""
+    steps = Cache(lambda piece: merge_steps(model, piece))
+    return Cache(lambda pair: merges_apart(model, steps, *pair), 200_000)
+
+
 def cheapest_path(model: Pieces, word: str) -> list[int]:
     """Ids of the path with the least sum of piece costs, found from left to right."""
     best, came = [0.0], [(0, ())]
@@ -188,8 +194,7 @@ def finite_path(model: Pieces, word: str, apart: dict[tuple[int, int], bool]) ->
 def encoder(model_file: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids."""
     model = pieces(model_file)
-    steps = Cache(lambda piece: merge_steps(model, piece))
-    apart = Cache(lambda pair: merges_apart(model, steps, *pair), 200_000)
+    apart = merge_table(model)
     path = (lambda word: finite_path(model, word, apart)) if model.ranks else (lambda word: cheapest_path(model, word))
 
     def ids(word: str) -> bytes:

@@ -1,8 +1,8 @@
 """Count the tokens of texts without encoding them.
 
-Distinct words go into a trie.  A node holds the cheapest unigram segmentation of
-the characters down to it, so words with a common beginning share that work, and
-a word's count is read off its last node.
+Distinct words go into a trie.  A node holds how the characters down to it end and
+in how many tokens, so words with a common beginning share that work, and a word's
+count is read off its last node.  The counts are those of the model's own encoding.
 """
 
 from __future__ import annotations
@@ -12,46 +12,65 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.llm.sentence_pieces import pieces
+from campaignlens.llm.sentence_pieces import merge_table, pieces
 from campaignlens.llm.texts import Cache, map_rows
 
 
+#: Words are kept in the trie up to this many characters; what follows is computed each time.
+DEPTH = 64
+
+
 class WordTrie:
-    """Forward scores by prefix; ``count`` gives the number of tokens of a word."""
+    """The last token of every prefix and how many there are; ``count`` gives the number of tokens of a word."""
 
     def __init__(self, model_file: str, most_nodes: int = 400_000):
         self.model, self.most_nodes = pieces(model_file), most_nodes
+        self.apart = merge_table(self.model)
         self.clear()
 
     def clear(self) -> None:
-        self.root: dict = {"score": (0.0, 0)}
+        self.root: dict = {}
         self.nodes = 0
 
     def count(self, word: str) -> int:
         if self.nodes > self.most_nodes:
             self.clear()
-        node, scores = self.root, [(0.0, 0)]
+        size = self.model.longest + 1
+        node, recent, state = self.root, [(0.0, -1, 0)] * size, (0.0, -1, 0)
         for end, character in enumerate(word, 1):
-            below = node.get(character)
+            below = node.get(character) if node is not None else None
             if below is None:
-                below = node[character] = {"score": self.forward(word, end, scores)}
-                self.nodes += 1
+                state = self.forward(word, end, recent)
+                if node is not None and end <= DEPTH:
+                    below = node[character] = {"": state}
+                    self.nodes += 1
+            else:
+                state = below[""]
             node = below
-            scores.append(node["score"])
-        return scores[-1][1]
-
-    def forward(self, word: str, end: int, scores: list[tuple[float, int]]) -> tuple[float, int]:
-        """The least (cost, tokens) of ``word[:end]``, given those of all shorter prefixes."""
-        found, node = [], self.model.endings
-        for start in range(end - 1, -1, -1):
+            recent[end % size] = state
+        return state[2]
+
+    def forward(self, word: str, end: int, recent: list[tuple[float, int, int]]) -> tuple[float, int, int]:
+        """Cost, last token and number of tokens of ``word[:end]``, given those of the prefixes before.
+
+        In BPE models only one token can come last: the one that the merge rules keep apart from what its own
+        prefix ends with.  In unigram models it is that of the least cost.
+        """
+        model, size = self.model, len(recent)
+        node, found = model.endings, []
+        if word[end - 1] not in model.ids:
+            cost, _, n = recent[(end - 1) % size]
+            found.append((cost + model.fallback_cost, -1, n + len(model.fallback(word[end - 1]))))
+        for start in range(end - 1, max(-1, end - size), -1):
             node = node.get(word[start])
             if node is None:
                 break
             if piece := node.get(""):
-                found.append((scores[start][0] + piece[0], scores[start][1] + 1))
-        if word[end - 1] not in self.model.costs:
-            cost, n = scores[end - 1]
-            found.append((cost + self.model.fallback_cost, n + len(self.model.fallback(word[end - 1]))))
+                cost, last, n = recent[start % size]
+                if not model.ranks:
+                    found.append((cost + piece[0], piece[1], n + 1))
+                elif last < 0 or self.apart[last, piece[1]]:
+                    return 0.0, piece[1], n + 1
         return min(found)
 
 
@@ -63,9 +82,9 @@ def counter(model_file: str):
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``n_tokens`` of every text in the cheapest unigram segmentation.
+    """``doc_id``, ``n_words`` and ``n_tokens`` of every text.
 
-    Words are cut at spaces only.  NULL and empty texts count zero.  Repeated rows
+    Words are cut at spaces and before marks.  NULL and empty texts count zero.  Repeated rows
     stay; other columns are ignored.
     """
 
