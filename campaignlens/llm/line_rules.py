@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.llm.texts import map_rows, signed, stage, utf8, window_hashes, word_hashes
+from campaignlens.llm.texts import free_name, map_rows, signed, stage, utf8, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -106,7 +106,7 @@ def judge_documents(
 
 def without_lines(text: str | None, removed: list[int] | None) -> str | None:
     """A text without the lines of the given hashes."""
-    if removed is None or not len(removed):
+    if text is None or removed is None:
         return text
     gone = set(removed)
     return "\n".join(x for x in text.split("\n") if not (words := x.encode().split()) or line_hash(words) not in gone)
@@ -115,26 +115,25 @@ def without_lines(text: str | None, removed: list[int] | None) -> str | None:
 def keep_good_documents(docs: DataFrame, **limits) -> DataFrame:
     """The documents that ``judge_documents`` keeps, with all their columns, less boilerplate lines.
 
-    ``n_chars`` follows the text, where there is such a column.
+    Each row gets its own verdict, so a document that several hosts have can stay at one and go at another.
+    ``n_chars`` follows the text, where there is such a column.  NULL, empty and short texts go.  Columns of any
+    name come out unchanged.
     """
+    row, verdict = free_name(docs, "row"), free_name(docs, "verdict")
+    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "line_rules")
     judged = (
-        judge_documents(docs, **limits)
+        judge_documents(rows.withColumn("doc_id", F.col(row)), **limits)
         .where("NOT kept OR size(removed) > 0")
-        .select(F.struct("doc_id", "text_hash").alias("judged"), "kept", "removed")
-        .dropDuplicates(["judged"])
-        .select(F.struct("*").alias("_judged"))
+        .select(F.col("doc_id").alias(row), F.struct("kept", "removed").alias(verdict))
     )
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
         return pd.Series(map(without_lines, texts, removed), dtype=object)
 
-    here = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    cleaned = (
-        docs.join(judged, here.eqNullSafe(F.col("_judged.judged")), "left")
-        .where("coalesce(_judged.kept, true)")
-        .withColumn("text", F.when(F.size("_judged.removed") > 0, cut("text", "_judged.removed")).otherwise(F.col("text")))
-    )
+    lines = F.when(F.size(f"{verdict}.removed") > 0, F.col(f"{verdict}.removed"))
+    cleaned = rows.join(judged, row, "left").where(F.coalesce(f"{verdict}.kept", F.lit(True)))
+    cleaned = cleaned.withColumn("text", F.coalesce(cut(F.when(lines.isNotNull(), F.col("text")), lines), "text"))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.size("_judged.removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        cleaned = cleaned.withColumn("n_chars", F.when(lines.isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cleaned.select(docs.columns)

@@ -64,8 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document; a fifth of them, by a checksum of their id, is never trained on."""
     docs = read(spark, data_dir, "documents")
     held_out = F.expr("crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 5 = 0")
-    labelled = docs.select("doc_id", "text").join(read(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.train(labelled.where(~held_out))
+    model = toxicity.train(docs, read(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -36,21 +38,34 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows that are Python objects at once.
+SLICE = 256
+
+
 def map_rows(df: DataFrame, function: Callable[..., Iterator[tuple] | list[tuple]], schema: str) -> DataFrame:
-    """Apply ``function(*columns)`` to Arrow batches given as Python lists.
+    """Apply ``function(*columns)`` to a few hundred rows at a time, given as Python lists.
 
     ``function`` returns the result's columns as lists or arrays of one length.
     """
     out = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = function(*(c.to_pylist() for c in batch.columns))
+        make_room(function.__module__)
+        for part in (batch.slice(i, SLICE) for batch in batches for i in range(0, len(batch), SLICE)):
+            columns = function(*(c.to_pylist() for c in part.columns))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, out.types, strict=True)], out.names)
 
     return df.mapInArrow(run, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A name for a further column that ``df`` doesn't have."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def signed(value: int) -> int:
     """An unsigned 64-bit integer as Spark's long with the same bits."""
     return value - (1 << 64) if value >> 63 else value
@@ -59,8 +74,11 @@ def signed(value: int) -> int:
 class Cache(dict):
     """A dict that computes what it lacks and forgets all when it grows too large."""
 
+    every: ClassVar[list[weakref.ref]] = []
+
     def __init__(self, compute: Callable, most: int = 400_000):
         super().__init__()
+        self.every.append(weakref.ref(self))
         self.compute, self.most = compute, most
 
     def __missing__(self, key):
@@ -70,6 +88,19 @@ class Cache(dict):
         return value
 
 
+LAST_JOB = ""
+
+
+def make_room(job: str) -> None:
+    """Empty all caches if this Python worker, which Spark keeps, did another job before."""
+    global LAST_JOB
+    if job != LAST_JOB:
+        for cache in (ref() for ref in Cache.every):
+            if cache is not None:
+                cache.clear()
+        LAST_JOB = job
+
+
 WORD_HASHES = Cache(xxhash.xxh3_64_intdigest)
 
 

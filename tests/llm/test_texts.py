@@ -201,10 +201,6 @@ def test_pieces_and_counts(docs, empty):
         assert row.token_ids == library.encode(text) and row.text == text
     counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, PIECES).collect()}
     assert counts[0] == counts[1] == 0 and token_counts.count_tokens(empty, PIECES).count() == 0
-    model = sentence_pieces.pieces(PIECES)
-    for text in ("Hello, world!", passage(6, 30), "日😀x"):
-        split, count = token_counts.counter(PIECES)
-        assert sum(map(count.__getitem__, split(text))) == sum(len(sentence_pieces.cheapest_path(model, w)) for w in split(text))
 
 
 def test_toxicity(spark, docs, empty):
@@ -288,3 +284,65 @@ def test_pipeline_tells_rows_apart_without_ids(spark, tmp_path):
     spark.createDataFrame([(1, SHARED)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = [(r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     assert sorted(found, key=str) == sorted(zip(ids, texts, strict=True), key=str)
+
+
+def test_long_dotted_numbers_are_no_addresses():
+    assert not personal_data.find_spans("1." + "9" * 5000 + ".3.4")
+    assert personal_data.mask("at 1." + "0" * 5000 + ".3.4") == "at <ip>"
+
+
+def test_odd_tool_arguments_are_problems():
+    tools = {"add": {"type": "object"}}
+    odd = ['{"x": "\\ud800"}', "[" * 100_000, '{"x":' * 500 + "1" + "}" * 500, '{"x": NaN}', "{"]  # made up for the test
+    calls = [None, *({"id": str(i), "name": "add", "arguments": text} for i, text in enumerate(odd))]
+    found = ordered_calls(calls, tools)
+    assert len(found) == 6 and all(problem for _, problem in found)
+    assert [call["arguments"] for call, _ in found[1:]] == odd
+
+
+def test_components_of_large_ids(spark):
+    ids = [2**62 + 2**33 * i for i in range(40)]
+    links = spark.createDataFrame(list(zip(ids, ids[1:], strict=False)), "a long, b long")
+    assert dict(map(tuple, connected_components(links).collect())) == dict.fromkeys(ids[1:], ids[0])
+
+
+def test_token_counts_equal_the_library(spark, docs):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=PIECES)
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, PIECES).collect()} == {i: len(library.encode(t or "")) for i, t in enumerate(TEXTS)}
+    trie = token_counts.WordTrie(PIECES)
+    for word in ("▁" + "abcdefgh" * 5000, "▁" + "日本語の文章" * 2000):
+        assert trie.count(word) == len(library.encode(word[1:])) and trie.nodes <= 2 * token_counts.DEPTH
+
+
+def test_hosts_judge_the_same_document_apart(spark):
+    menu = "\n".join(passage(900 + i, 8) for i in range(10))
+    text = f"{menu}\n{passage(950, 60)}"
+    pages = [(i, f"{menu}\n{passage(960 + i, 60)}", "busy", "a", "b") for i in range(30)] + [(99, text, "busy", "c", "d"), (99, text, "quiet", "e", "f")]
+    rows = spark.createDataFrame(pages, "doc_id long, text string, source string, row string, verdict string")
+    assert [tuple(row) for row in line_rules.keep_good_documents(rows).collect()] == [pages[-1]]
+
+
+def test_quality_measures_equal_brute_force(docs):
+    for row in line_rules.judge_documents(docs).collect():
+        text = TEXTS[row.doc_id] or ""
+        words, seen, again = WORD.findall(text), set(), 0
+        for line in text.split("\n"):
+            again += bool(WORD.search(line)) and line in seen
+            seen.add(line)
+        runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        count = {run: 0 for run in runs}
+        for run in runs:
+            count[run] += 1
+        covered = {i + j for i, run in enumerate(runs) if count[run] > 1 for j in range(3)}
+        expected = len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), again, len(covered)
+        assert tuple(row[m] for m in line_rules.MEASURES) == expected, row.doc_id
+        assert row.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+
+
+def test_toxicity_is_trained_on_labelled_texts(spark):
+    rows = [(i, passage(i, 30) + " blorgface" * (i % 2)) for i in range(200)] + [(500, None)]  # made up for the test
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(500, 1), (600, 1), (3, None)], "doc_id long, toxic int")
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string"), labels, most_rows=150)
+    assert model.score(passage(999, 30) + " blorgface blorgface") > 0.5 > model.score(passage(998, 30))
