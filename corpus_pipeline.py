@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm import decontamination, line_rules, near_duplicates, personal_data, sentence_pieces
 from campaignlens.llm.runs import read, tokenizer
-from campaignlens.llm.texts import stage
+from campaignlens.llm.texts import free_name, stage
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -20,9 +20,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return line_rules.keep_good_documents(docs)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row (``_row``), written so that every reader sees the same."""
-    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, written so that every reader sees the same, and its column's name."""
+    row = free_name(docs, "row")
+    return stage(docs.withColumn(row, F.monotonically_increasing_id()), "pipeline"), row
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,23 +32,23 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows are told apart by their place, not by ``doc_id``: rows without an id, or with the
     same id but other texts, stay.  A row without an id gives way to one that has one.
     """
-    rows = numbered(docs)
-    found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    rows, row = numbered(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words=3, max_bits=2)
     first = (
-        found.select(F.col("doc_id").alias("_row"), "component_id")
-        .join(rows.select("_row", "doc_id"), "_row")
+        found.select(F.col("doc_id").alias(row), "component_id")
+        .join(rows.select(F.col(row), F.col("doc_id").alias("own_id")), row)
         .groupBy("component_id")
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
-        .select("first._row")
+        .agg(F.min(F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id", row)).alias("first"))
+        .select(f"first.{row}")
     )
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    return rows.join(first, row, "left_semi").select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with benchmark passages, whether or not they have an id of their own."""
-    rows = numbered(docs)
-    found = decontamination.contamination(rows.select(F.col("_row").alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    rows, row = numbered(docs)
+    found = decontamination.contamination(rows.select(F.col(row).alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def personal_data_masking(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
