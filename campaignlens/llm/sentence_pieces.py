@@ -18,14 +18,14 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.llm.texts import Cache, map_rows
+from campaignlens.llm.texts import SLICE, Cache, make_room, map_rows
 
 SPACE = "▁"
 
@@ -50,21 +50,6 @@ class Pieces:
             self.costs = {text: math.log(rank + 2) for text, rank in self.ranks.items()}
         #: The library's penalty for a character without a piece.
         self.fallback_cost = max(self.costs.values(), default=0.0) + 10.0
-        #: Pieces as nested characters from their end, with (cost, id) at ``""`` where one is complete.
-        self.endings: dict = {}
-        #: Pieces as nested characters, with (length, id) of all that are complete by then at ``""``.
-        self.beginnings: dict = {}
-        for text, i in sorted(self.ids.items()):
-            node = self.endings
-            for character in reversed(text):
-                node = node.setdefault(character, {})
-            node[""] = self.costs[text], i
-            node, before = self.beginnings, ()
-            for character in text:
-                # A character without a piece of its own is spelled in bytes, which -1 stands for.
-                before = node.get("", before) if node is not self.beginnings else () if character in self.ids else ((1, -1),)
-                node = node.setdefault(character, {})
-            node[""] = *before, (len(text), i)
         self.longest = max(map(len, self.ids), default=0)
 
         # Where no piece goes on from a word to a space, from a letter to a mark or past a line's end,
@@ -75,6 +60,30 @@ class Pieces:
         self.words = re.compile("(?s).+" if whole else f"{space}*[^{space}]+|{space}+")
         self.parts = re.compile("(?s).+" if whole else f"{space}*[{letter}]+(?=[{mark}\n])|\n|{space}*[^{space}\n]+|{space}+")
 
+    @cached_property
+    def endings(self) -> dict:
+        """Pieces as nested characters from their end, with (cost, id) at ``""`` where one is complete."""
+        root: dict = {}
+        for text, i in self.ids.items():
+            node = root
+            for character in reversed(text):
+                node = node.setdefault(character, {})
+            node[""] = self.costs[text], i
+        return root
+
+    @cached_property
+    def beginnings(self) -> dict:
+        """Pieces as nested characters, with (length, id) of all that are complete by then at ``""``."""
+        root: dict = {}
+        for text, i in sorted(self.ids.items()):
+            node, before = root, ()
+            for character in text:
+                # A character without a piece of its own is spelled in bytes, which -1 stands for.
+                before = node.get("", before) if node is not root else () if character in self.ids else ((1, -1),)
+                node = node.setdefault(character, {})
+            node[""] = *before, (len(text), i)
+        return root
+
     def fallback(self, character: str) -> tuple[int, ...]:
         """Ids for a character by its bytes, or the unknown id in models without bytes."""
         return tuple(self.bytes[b] for b in character.encode()) if self.bytes else (self.unknown,)
@@ -247,7 +256,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        make_room(__name__)
+        for batch in (batch.slice(i, SLICE) for batch in batches for i in range(0, len(batch), SLICE)):
             found = [decoder(model_file)(ids.values if ids.is_valid else pa.array([], pa.int32())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], ["doc_id", "token_ids", "text"])
 
