@@ -83,8 +83,7 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of each document and the text they decode to."""
-    model = tokenizer("piece_bpe_32k.model")
-    return sentence_pieces.decode(sentence_pieces.encode(read(spark, data_dir, "documents"), model), model)
+    return sentence_pieces.encode_and_check(read(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

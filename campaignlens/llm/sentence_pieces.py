@@ -263,3 +263,14 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
     return ids.mapInArrow(texts, "doc_id long, token_ids array<int>, text string")
+
+
+def encode_and_check(docs: DataFrame, model_file: str) -> DataFrame:
+    """What :func:`decode` gives for :func:`encode`, in one pass and one Python worker for each task."""
+
+    def both(ids, texts):
+        tokens = list(map(encoder(model_file), texts))
+        return ids, tokens, [decoder(model_file)(pa.array(t, pa.int32())) for t in tokens]
+
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return map_rows(docs, both, "doc_id long, token_ids array<int>, text string")

@@ -199,6 +199,7 @@ def test_pieces_and_counts(docs, empty):
     for row in sentence_pieces.decode(encoded, PIECES).collect():
         text = TEXTS[row.doc_id] or ""
         assert row.token_ids == library.encode(text) and row.text == text
+    assert sentence_pieces.encode_and_check(docs, PIECES).exceptAll(sentence_pieces.decode(encoded, PIECES)).count() == 0
     counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, PIECES).collect()}
     assert counts[0] == counts[1] == 0 and token_counts.count_tokens(empty, PIECES).count() == 0
 
