@@ -59,8 +59,7 @@ def personal_data_masking(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def token_encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """SentencePiece ids of each document, and the text they decode to."""
-    model = tokenizer("piece_bpe_32k.model")
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
+    return sentence_pieces.encode_and_check(docs, tokenizer("piece_bpe_32k.model"))
 
 
 STAGES = [
