@@ -7,8 +7,9 @@ machine on such features is a weighted sum over the landmarks' subsequences; the
 weights are added up once, which makes scoring a text a matter of table look-ups.
 
 Labels belong to whole texts, most words of a toxic text being harmless.  So training
-starts from words typical of toxic texts, and then again takes each toxic text's most
-suspicious words as its examples.
+first finds the few words that explain most toxic texts and are rare in others.  Then it
+does so again with what the machine has learnt, and with harmless words that look like
+insults as counterexamples.
 """
 
 from __future__ import annotations
@@ -60,17 +61,20 @@ def letters_of(text: str) -> np.ndarray:
 
 
 def subsequences(codes: np.ndarray):
-    """For every gap pattern: where it fits in a word, the subsequence there and its discount."""
-    word = np.cumsum(codes == 0)
+    """For every gap pattern: where it fits in a word, the subsequence there and its discount.
+
+    The ends of a word count as letters: a stem and the words formed from it are told apart by them.
+    """
+    ends = np.cumsum(codes == 0)
     for a, b in GAPS:
         if len(codes) > a + b:
-            at = np.flatnonzero((word[: -a - b] == word[a + b :]) & (codes[: -a - b] != 0))
+            at = np.flatnonzero(ends[: -a - b] == ends[a + b - 1 : -1])
             yield at, (codes[at] * LETTERS + codes[at + a]) * LETTERS + codes[at + a + b], DECAY ** (a + b - 2)
 
 
 def norms(lengths: np.ndarray) -> np.ndarray:
     """Sizes of the words' subsequence vectors by word length."""
-    return np.sqrt(sum(np.maximum(0, lengths - a - b) * DECAY ** (2 * (a + b - 2)) for a, b in GAPS) + 1.0)
+    return np.sqrt(sum(np.maximum(0, lengths + 2 - a - b) * DECAY ** (2 * (a + b - 2)) for a, b in GAPS) + 1.0)
 
 
 def word_scores(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -119,46 +123,66 @@ class Model:
         return float(1 / (1 + np.exp(-(self.evidence(text) @ self.calibration))))
 
 
+def culprits(documents: list[list[bytes]], clean: Counter, known: dict[bytes, float], steps: int = 30) -> Counter:
+    """How many of the toxic ``documents`` each word explains.
+
+    Every document counts once, shared out among its words.  A word gets the more of it, the more of the others it
+    explains and the fewer ``clean`` texts have it, so the shares gather on few words.  ``known`` are scores to start from.
+    """
+    words = sorted({w for document in documents for w in document})
+    place = {w: i for i, w in enumerate(words)}
+    which = np.array([place[w] for document in documents for w in set(document)], int)
+    owner = np.repeat(np.arange(len(documents)), [len(set(document)) for document in documents])
+    doubt = 1.0 + np.array([clean[w] for w in words])
+    share = np.exp([4.0 * known.get(w, 0.0) for w in words]) / doubt
+    for _ in range(steps):
+        total = np.bincount(owner, share[which], len(documents))
+        explained = np.bincount(which, share[which] / total[owner], len(words))
+        share = np.maximum(explained / doubt, 1e-9)
+    return Counter(dict(zip(words, explained.tolist(), strict=True)))
+
+
 def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int = 3) -> Model:
     """Train on labelled texts; with one label only, every text scores its share (0 or 1, softened)."""
     labels = np.array(toxic, bool)
     share = np.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5))
-    if labels.all() or not labels.any():
-        return Model(np.zeros(LETTERS**3), -1.0, np.array([0.0] * (WITNESSES + 1) + [share]))
+    constant = Model(np.zeros(LETTERS**3), -1.0, np.array([0.0] * (WITNESSES + 1) + [share]))
     documents = [[w for w in letters_of(t).astype(np.uint8).tobytes().split(b"\0") if len(w) > 2] for t in texts]
-    seen = Counter(w for words, bad in zip(documents, labels, strict=True) if bad for w in set(words))
     clean = Counter(w for words, bad in zip(documents, labels, strict=True) if not bad for w in set(words))
-    ratio = (~labels).sum() / labels.sum()
-    score = {w: np.log((n * ratio + 0.1) / (clean[w] + 1.0)) + 0.5 * np.log(n) for w, n in seen.items()}
-
-    harmless = [w for w, _ in clean.most_common(2000)] + sorted(clean, key=hash_order)[:4000]
-    harmless = list(dict.fromkeys(harmless))
-    model = None
+    suspects = [words for words, bad in zip(documents, labels, strict=True) if bad and words]
+    if not suspects or labels.all():
+        return constant
+
+    harmless = list(dict.fromkeys([w for w, _ in clean.most_common(2000)] + sorted(clean, key=hash_order)[:4000]))
+    every = sorted(clean.keys() | {w for words in suspects for w in words})
+    joined = np.frombuffer(b"\0" + b"\0".join(every) + b"\0", np.uint8).astype(np.int32)
+    known: dict[bytes, float] = {}
     for _ in range(rounds):
-        suspects = Counter()
-        for words, bad in zip(documents, labels, strict=True):
-            if bad:
-                suspects.update(sorted(set(words), key=lambda w: (-score[w], w))[:WITNESSES])
-        guilty = [w for w, _ in sorted(suspects.items(), key=lambda x: (-x[1], x[0])) if clean[w] <= suspects[w]][:1500]
-        if not guilty:
-            break
-        words = guilty + [w for w in harmless if w not in suspects]
+        explained = culprits(suspects, clean, known)
+        guilty = sorted((w for w, n in explained.items() if n >= 0.5), key=lambda w: (-explained[w], w))[:1500]
+        guilty = guilty or [max(explained, key=lambda w: (explained[w], w))]
+        words = guilty + [w for w in harmless if w not in set(guilty)]
         y = np.where(np.arange(len(words)) < len(guilty), 1.0, -1.0)
         marks = vectors(guilty[: landmarks // 2] + harmless[: landmarks // 2])
         values, axes = np.linalg.eigh((marks @ marks.T).astype(float))
         root = axes / np.sqrt(np.maximum(values, 1e-3))
         near = np.concatenate([vectors(words[i : i + 500]) @ marks.T for i in range(0, len(words), 500)]) @ root
         near = np.hstack([near, np.ones((len(words), 1))])
-        balance = np.where(y > 0, (y < 0).sum() / (y > 0).sum(), 1.0) ** 0.5
-        w = descend(near, lambda m, y=y, balance=balance: -balance * y * np.maximum(0, 1 - y * m), 1.0)
+        care = np.ones(len(words))
+        care[: len(guilty)] = [explained[w] for w in guilty]  # a word matters as much as it explains
+        care[: len(guilty)] *= max(1.0, (y < 0).sum() ** 0.5 * len(guilty) ** 0.5 / care[: len(guilty)].sum())
+        scaled = near * np.sqrt(care)[:, None]
+        w = descend(scaled, lambda m, y=y, c=np.sqrt(care): -c * y * np.maximum(0, 1 - y * m / c), 1.0)
         model = Model(marks.T @ (root @ w[:-1]), float(w[-1]), np.zeros(WITNESSES + 2))
-        every = sorted(seen)
-        joined = np.frombuffer(b"\0" + b"\0".join(every) + b"\0", np.uint8).astype(np.int32)
-        score = dict(zip(every, word_scores(joined, model.weights) - 0.3 * np.log1p([clean[w] for w in every]), strict=True))
-    if model is None:
-        return Model(np.zeros(LETTERS**3), -1.0, np.array([0.0] * (WITNESSES + 1) + [share]))
+        known = dict(zip(every, (word_scores(joined, model.weights) + model.bias).tolist(), strict=True))
+        # Next time, harmless words that look like insults come first.
+        alike = sorted((w for w in clean if known[w] > -0.5 and clean[w] > explained[w]), key=lambda w: (-known[w] * clean[w] ** 0.5, w))
+        harmless = list(dict.fromkeys(alike[:1000] + harmless))
     evidence = np.array([model.evidence(t) for t in texts])
-    model.calibration = descend(evidence, lambda m: 1 / (1 + np.exp(-m)) - labels, 0.05, 4000)
+    # A missed toxic text costs as much as two false alarms.
+    cost = np.where(labels, 2.0, 1.0)
+    root = np.sqrt(cost)
+    model.calibration = descend(evidence * root[:, None], lambda m: root * (1 / (1 + np.exp(-m / root)) - labels), 0.05, 4000)
     return model
 
 

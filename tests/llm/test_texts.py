@@ -342,6 +342,19 @@ def test_quality_measures_equal_brute_force(docs):
         assert row.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
+def test_harmless_stems_of_insults():
+    stems, endings = ["blorg", "snivel"], ["an", "or", "ik", "um", "eth", "osh"]  # made up for the test
+    pick = np.random.default_rng(7)
+
+    def text(i):
+        extra = [pick.choice(stems) + (pick.choice(endings) if i % 4 == 0 else "") for _ in range(3)]
+        return " ".join([passage(i, 40), *extra])
+
+    texts, labels = [text(i) for i in range(400)], [int(i % 4 == 0) for i in range(400)]
+    model = toxicity.fit(texts[:300], labels[:300])
+    assert np.mean([(model.score(t) >= 0.5) == bool(y) for t, y in zip(texts[300:], labels[300:], strict=True)]) > 0.95
+
+
 def test_toxicity_is_trained_on_labelled_texts(spark):
     rows = [(i, passage(i, 30) + " blorgface" * (i % 2)) for i in range(200)] + [(500, None)]  # made up for the test
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(500, 1), (600, 1), (3, None)], "doc_id long, toxic int")
