@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -342,6 +343,26 @@ def test_quality_measures_equal_brute_force(docs):
         assert row.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
+def test_pieces_follow_the_normaliser_of_the_model(tmp_path):
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+
+    model = sentencepiece_model_pb2.ModelProto.FromString(Path(PIECES).read_bytes())
+    alphabet = [*"aeinst  .,A1\n", "é", "ß", "ж", "語", "▁", "\u0301", "😀", "\t"]
+    pick = np.random.default_rng(3)
+    texts = ["", " ", "   ", *("".join(pick.choice(alphabet, pick.integers(1, 40))) for _ in range(1500))]
+    for number, (prefix, single) in enumerate([(True, False), (False, False), (True, True), (False, True)]):
+        model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = prefix, single
+        path = tmp_path / f"{number}.model"
+        path.write_bytes(model.SerializeToString())
+        library, encode = SentencePieceProcessor(model_file=str(path)), sentence_pieces.encoder(str(path))
+        for text in texts:
+            assert encode(text).tolist() == library.encode(text), (prefix, single, text)
+    model.normalizer_spec.precompiled_charsmap = b"rules"
+    (tmp_path / "rules.model").write_bytes(model.SerializeToString())
+    with pytest.raises((ValueError, RuntimeError)):
+        sentence_pieces.encoder(str(tmp_path / "rules.model"))
+
+
 def test_harmless_stems_of_insults():
     stems, endings = ["blorg", "snivel"], ["an", "or", "ik", "um", "eth", "osh"]  # made up for the test
     pick = np.random.default_rng(7)
