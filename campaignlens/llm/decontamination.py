@@ -6,7 +6,9 @@ shingles, so it is enough to join on one: the shingle that is rarest in the
 documents.  Then the window's place and length must fit the document, and all its
 shingles must follow each other there.
 
-A bitmap of fixed size keeps words that are in no benchmark shingle out of the join.
+A bitmap keeps words that are in no benchmark shingle out of the join.  It grows with
+the benchmark up to 8 MB; a benchmark of over four million words lets more words pass,
+with the same result.
 Everything here is Spark SQL; no row leaves the JVM.
 """
 
@@ -22,12 +24,18 @@ from campaignlens.llm.texts import stage
 LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 #: Words are runs of a-z, 0-9 and everything beyond ASCII.
 WORDS = rf"array_remove(split({LOWERED}, r'[\x00-\x2F\x3A-\x60\x7B-\x7F]+'), '')"
-#: The bitmap has this many words of 64 bits.
-BITMAP = 1 << 14
+#: Fewest and most words of 64 bits in a bitmap.
+BITMAP_WORDS = 1 << 14, 1 << 20
 
 
-def place(shingle: str) -> str:
-    return f"CAST({shingle} & {BITMAP - 1} AS INT)"
+def bitmap_words(shingles: int) -> int:
+    """A power of two that gives each shingle sixteen bits, within bounds."""
+    least, most = BITMAP_WORDS
+    return min(most, max(least, 1 << (shingles // 4).bit_length()))
+
+
+def place(shingle: str, words: int | str) -> str:
+    return f"CAST({shingle} & ({words} - 1) AS INT)"
 
 
 def bit(shingle: str) -> str:
@@ -36,14 +44,14 @@ def bit(shingle: str) -> str:
 
 def in_bitmap(shingle: str) -> str:
     """Whether the column ``bitmap`` may hold a shingle; it always says so of those that it holds."""
-    return f"shiftrightunsigned(bitmap[{place(shingle)}], {bit(shingle)}) & 1 = 1"
+    return f"shiftrightunsigned(bitmap[{place(shingle, 'size(bitmap)')}], {bit(shingle)}) & 1 = 1"
 
 
-def bitmap_of(shingles: DataFrame) -> Column:
-    """A bit for every value of ``shingle``, as one array."""
+def bitmap_of(shingles: DataFrame, words: int) -> Column:
+    """A bit for every value of ``shingle``, as one array of ``words`` longs."""
     return (
-        shingles.selectExpr(f"{place('shingle')} AS place", f"shiftleft(1L, {bit('shingle')}) AS bits")
-        .union(shingles.sparkSession.range(BITMAP).selectExpr("CAST(id AS INT)", "0L"))
+        shingles.selectExpr(f"{place('shingle', words)} AS place", f"shiftleft(1L, {bit('shingle')}) AS bits")
+        .union(shingles.sparkSession.range(words).selectExpr("CAST(id AS INT)", "0L"))
         .groupBy("place")
         .agg(F.bit_or("bits").alias("bits"))
         .agg(F.expr("transform(array_sort(collect_list(struct(place, bits))), x -> x.bits)"))
@@ -82,13 +90,14 @@ def contamination(
     runs = "CASE length " + " ".join(f"WHEN {n} THEN {shingles_of(n)}" for n in lengths or [1]) + " END"
     windows = windows.selectExpr("items", "length", "size(words) AS size", f"transform(slice({runs}, 1, size(words) - length + 1), x -> x.shingle) AS run")
     windows = stage(windows, "decontamination")
+    size = bitmap_words(windows.count())  # nearly every window brings one new shingle
 
     # Per document and shingle length, the places that may begin a benchmark shingle.
     found = ", ".join(
         f"struct({n} AS length, filter({shingles_of(n)}, x -> {in_bitmap('x.shingle')} AND x.at <= size(words) - {n - 1}) AS places)"
         for n in lengths or [1]
     )
-    found = texts.withColumn("bitmap", bitmap_of(windows.select(F.explode("run").alias("shingle")))).selectExpr(
+    found = texts.withColumn("bitmap", bitmap_of(windows.select(F.explode("run").alias("shingle")), size)).selectExpr(
         "monotonically_increasing_id() AS row", "doc_id", "CAST(size(words) AS LONG) AS n_words", f"array({found}) AS found"
     )
     found = stage(found, "decontamination")
@@ -108,7 +117,7 @@ def contamination(
     # With each place that has a rarest shingle go its neighbours, as far as a window reaches.
     near = f"struct(x.at AS at, x.shingle AS shingle, least(i, {window}) AS before, slice(places, greatest(1, i + 1 - {window}), {2 * window}) AS near)"
     hits = (
-        places.withColumn("bitmap", bitmap_of(rarest.select("shingle")))
+        places.withColumn("bitmap", bitmap_of(rarest.select("shingle"), size))
         .selectExpr("row", "n_words", "length", f"filter(transform(places, (x, i) -> IF({in_bitmap('x.shingle')}, {near}, NULL)), x -> x IS NOT NULL) AS places")
         .selectExpr("row", "n_words", "length", "inline(places)")
         .join(rarest, ["length", "shingle"])

@@ -363,6 +363,18 @@ def test_pieces_follow_the_normaliser_of_the_model(tmp_path):
         sentence_pieces.encoder(str(tmp_path / "rules.model"))
 
 
+def test_size_of_the_bitmap_changes_no_result(spark, monkeypatch):
+    items = spark.createDataFrame([(i, passage(i, 30)) for i in range(40)], "item_id int, text string")
+    rows = [(i, passage(100 + i, 60) + " " + passage(i, 30)[:120] + " " + passage(200 + i, 9)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for bounds in [(1, 2), (1, 1 << 20), (1 << 14, 1 << 20)]:  # full, fitting and nearly empty
+        monkeypatch.setattr(decontamination, "BITMAP_WORDS", bounds)
+        found.append(sorted(map(str, decontamination.contamination(docs, items).collect())))
+    assert found[0] == found[1] == found[2] and sum("n_hit=0" not in row for row in found[0]) == 40
+    assert [decontamination.bitmap_words(n) for n in (0, 10**6, 10**9)] == [1 << 14, 1 << 18, 1 << 20]
+
+
 def test_harmless_stems_of_insults():
     stems, endings = ["blorg", "snivel"], ["an", "or", "ik", "um", "eth", "osh"]  # made up for the test
     pick = np.random.default_rng(7)
