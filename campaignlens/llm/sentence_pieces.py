@@ -4,8 +4,7 @@ The transducer is compiled from a model's parts: the normaliser's settings (a sp
 becomes ``▁``, one may be put before the text, and surplus ones dropped), the pieces,
 and byte fallback, which spells a character without a piece as the ids of its UTF-8
 bytes.  Composed with a text it gives a lattice; the encoding is the cheapest path
-through it, found from left to right, sums of weights being compared (the tropical
-semiring).
+through it, sums of weights being compared (the tropical semiring).
 
 In unigram models a piece weighs its negative score.  In BPE models, whose scores
 are merge ranks, the weights lie between neighbouring pieces: infinite where the
@@ -78,10 +77,33 @@ class Pieces:
             node[""] = self.costs[text], i
         return root
 
+    @cached_property
+    def beginnings(self) -> dict:
+        """Pieces as nested characters, with (length, id) of all that are complete by then at ``""``."""
+        root: dict = {}
+        for text, i in sorted(self.ids.items()):
+            node, before = root, ()
+            for character in text:
+                # A character without a piece of its own is spelled in bytes, which -1 stands for.
+                before = node.get("", before) if node is not root else () if character in self.ids else ((1, -1),)
+                node = node.setdefault(character, {})
+            node[""] = *before, (len(text), i)
+        return root
+
     def fallback(self, character: str) -> tuple[int, ...]:
         """Ids for a character by its bytes, or the unknown id in models without bytes."""
         return tuple(self.bytes[b] for b in character.encode()) if self.bytes else (self.unknown,)
 
+    def options(self, word: str, start: int) -> list[tuple[int, int]]:
+        """Length and id of every piece that ``word`` has at ``start``, the longest last."""
+        node, found = self.beginnings, None
+        for character in word[start : start + self.longest]:
+            node = node.get(character)
+            if node is None:
+                break
+            found = node.get("", found)
+        return list(found) if found else [(1, -1)]
+
     def normalise(self, text: str) -> str:
         if self.single_spaces:
             text = re.sub(" +", " ", text.lstrip(" ")).rstrip(f" {SPACE}")
@@ -142,50 +164,64 @@ def merge_table(model: Pieces) -> Cache:
     return Cache(lambda pair: merges_apart(model, steps, *pair), 200_000)
 
 
-def shortest_path(model: Pieces, word: str, apart: dict[tuple[int, int], bool] | None) -> list[int]:
-    """Ids of the cheapest path through the lattice of ``word``, found from left to right.
-
-    Every place keeps the cost of the best path to it and that path's last piece (-1 for a character spelled in
-    bytes).  With ``apart``, for BPE models, pieces cost nothing after one that they stand apart from, and else are
-    impossible; so at most one piece can end a path to each place.
-    """
-    costs, lasts, starts = [0.0], [-1], [0]
+def cheapest_path(model: Pieces, word: str) -> list[int]:
+    """Ids of the path with the least sum of piece costs, found from left to right."""
+    best, came = [0.0], [(0, ())]
     for end in range(1, len(word) + 1):
-        least, last, came = math.inf, -1, end - 1
-        if word[came] not in model.ids:
-            least = costs[came] + model.fallback_cost
+        least, step = math.inf, None
+        if word[end - 1] not in model.ids:
+            least, step = best[end - 1] + model.fallback_cost, (end - 1, model.fallback(word[end - 1]))
         node = model.endings
-        for start in range(came, -1, -1):
+        for start in range(end - 1, -1, -1):
             node = node.get(word[start])
             if node is None:
                 break
-            if (out := node.get("")) and costs[start] < math.inf:
-                cost, piece = out
-                if apart is None:
-                    if costs[start] + cost < least:
-                        least, last, came = costs[start] + cost, piece, start
-                elif lasts[start] < 0 or apart[lasts[start], piece]:
-                    least, last, came = 0.0, piece, start
-                    break
-        costs.append(least)
-        lasts.append(last)
-        starts.append(came)
+            if (out := node.get("")) and best[start] + out[0] < least:
+                least, step = best[start] + out[0], (start, (out[1],))
+        best.append(least)
+        came.append(step)
     path, at = [], len(word)
     while at:
-        path.append((lasts[at],) if lasts[at] >= 0 else model.fallback(word[at - 1]))
-        at = starts[at]
+        at, ids = came[at]
+        path.append(ids)
     return [i for ids in reversed(path) for i in ids]
 
 
+def finite_path(model: Pieces, word: str, apart: dict[tuple[int, int], bool]) -> list[int]:
+    """Ids of the only path whose neighbours all stand apart, searched depth first from the longest pieces.
+
+    All other paths cost infinitely much, so the first one found is the cheapest, and most places need no visit.
+    """
+    size, dead = len(word), set()
+    ends, path, left = [0], [-1], [model.options(word, 0)]
+    while (start := ends[-1]) < size:
+        last, options = path[-1], left[-1]
+        while options:
+            length, piece = options.pop()
+            if start + length not in dead and (last < 0 or piece < 0 or apart[last, piece]):
+                ends.append(start + length)
+                path.append(piece)
+                left.append(model.options(word, start + length))
+                break
+        else:
+            dead.add(ends.pop())
+            path.pop()
+            left.pop()
+    if min(path[1:]) >= 0:
+        return path[1:]
+    return [i for end, piece in zip(ends[1:], path[1:], strict=True) for i in ((piece,) if piece >= 0 else model.fallback(word[end - 1]))]
+
+
 @lru_cache(maxsize=2)
 def encoder(model_file: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids."""
     model = pieces(model_file)
-    apart = merge_table(model) if model.ranks else None
+    apart = merge_table(model)
+    path = (lambda word: finite_path(model, word, apart)) if model.ranks else (lambda word: cheapest_path(model, word))
 
     def ids(word: str) -> bytes:
         parts = model.parts.findall(word)
-        return np.array(shortest_path(model, word, apart), "<i4").tobytes() if len(parts) == 1 else b"".join(map(found.__getitem__, parts))
+        return np.array(path(word), "<i4").tobytes() if len(parts) == 1 else b"".join(map(found.__getitem__, parts))
 
     found = Cache(ids, 200_000)
     return lambda text: np.frombuffer(b"".join(map(found.__getitem__, model.split(text, parts=False))), "<i4")
