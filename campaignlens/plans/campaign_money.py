@@ -120,11 +120,12 @@ def campaign_marginal_return(ads: AdTables, least_weeks: int = 3) -> DataFrame:
         .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("spend", "value")))
     )
     varies = f"count(*) >= {least_weeks} AND min(spend) < max(spend)"
+    correlation = "try_divide(covar_pop(spend, value), stddev_pop(spend) * stddev_pop(value))"  # corr() fails on equal values
     return weeks.groupBy(*CAMPAIGN).agg(
         F.count("*").alias("weeks"),
         F.expr("round(try_divide(sum(value), sum(spend)), 6)").alias("average_return"),
         F.expr(f"round(IF({varies}, regr_slope(value, spend), NULL), 6)").alias("marginal_return"),
-        F.expr(f"round(IF({varies} AND min(value) < max(value), corr(spend, value), NULL), 6)").alias("correlation"),
+        F.expr(f"round(IF({varies} AND min(value) < max(value), {correlation}, NULL), 6)").alias("correlation"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignlens import runs
-from campaignlens.plans import visitor_jobs, visitor_reports
-from campaignlens.sources.tables import load_events
+from campaignlens.plans import campaign_money, visitor_jobs, visitor_reports
+from campaignlens.sources.tables import load_ads, load_events
 from campaignlens.sources.versions import Store
 from tests.brute import event_param, table_rows, utc
 
@@ -187,6 +188,15 @@ def test_campaign_marginal_return(spark, data_dir):
             assert row.correlation == (pytest.approx(np.corrcoef(spend, value)[0, 1], abs=1e-5) if np.ptp(value) else None)
 
 
+def test_marginal_return_of_equal_weekly_values(spark, data_dir):
+    ads = load_ads(spark, data_dir)
+    days = [(date(2021, 3, 1) + timedelta(days=7 * i), "7", spend, 40) for i, spend in enumerate((10, 20, 30))]
+    rows = spark.createDataFrame(days, "ad_date date, campaign_id string, spend long, value long")
+    fb = ads.fb.limit(0).unionByName(rows, allowMissingColumns=True)
+    found = campaign_money.campaign_marginal_return(replace(ads, fb=fb, google=ads.google.limit(0))).collect()
+    assert [tuple(row) for row in found] == [("Facebook", "7", 3, 2.0, 0.0, None)]
+
+
 def test_purchase_propensity(spark, data_dir):
     events = load_events(spark, data_dir)
     found = {row.user_pseudo_id: row for row in visitor_reports.purchase_propensity(events).collect()}
