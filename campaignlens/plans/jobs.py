@@ -107,10 +107,13 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 
 def write_deduped_events(events: DataFrame, base: str) -> str:
-    """Write the repeat-free event log partitioned by ``table_suffix``."""
-    return committed.write_committed(
-        _by_partition(dedupe_events(events), "table_suffix"), base, partition_by=["table_suffix"]
-    )
+    """Write the repeat-free event log partitioned by ``table_suffix``.
+
+    Repeats share their shard and time, so one shuffle into ranges of both brings repeats together and keeps the
+    files of a shard few; a large shard is split by time.
+    """
+    ranges = events.repartitionByRange("table_suffix", "event_timestamp")
+    return committed.write_committed(dedupe_events(ranges), base, partition_by=["table_suffix"])
 
 
 FLAT_EVENT_COLUMNS = [

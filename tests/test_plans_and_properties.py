@@ -153,3 +153,10 @@ def test_approximate_funnel_is_close_to_exact_counts(spark, data_dir):
     for key, counts in want.items():
         for estimate, count in zip(got[key], counts, strict=True):
             assert estimate == count if count == 0 else abs(estimate - count) <= (2 if count <= 40 else 0.05 * count)
+
+
+def test_distinct_events_are_written_with_one_shuffle(spark, data_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs.committed, "write_committed", lambda df, *_, **__: written.append(df))
+    jobs.write_deduped_events(load_events(spark, data_dir), "unused")
+    assert physical_plan(written[0]).count("Exchange") == 1
