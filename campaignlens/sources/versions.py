@@ -89,14 +89,18 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.base}/{table}")
         return reader.parquet(*(f"{self.base}/{folder}" for folder in folders)).select(*schema.fieldNames())
 
-    def write(self, df: DataFrame, table: str, partition: str | None = None) -> list[str]:
-        """Write rows into new folders that no version lists yet, one for each value of ``partition``."""
+    def write(self, df: DataFrame, table: str, partition: str | None = None, clustered: bool = False) -> list[str]:
+        """Write rows into new folders that no version lists yet, one for each value of ``partition``.
+
+        Rows are first brought together by that value, unless they are ``clustered`` already.
+        """
         root = f"{table}/write={uuid.uuid4().hex}"
         self.written.add(root)
         if partition is None:
             df.write.parquet(f"{self.base}/{root}")
             return [root]
-        df.hint("rebalance", partition).write.partitionBy(partition).parquet(f"{self.base}/{root}")
+        rows = df if clustered else df.hint("rebalance", partition)
+        rows.write.partitionBy(partition).parquet(f"{self.base}/{root}")
         return sorted(f"{root}/{name}" for name in self._names(root) if name.startswith(f"{partition}="))
 
     def publish(self, version: Version) -> bool:

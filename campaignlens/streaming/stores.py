@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -77,10 +77,18 @@ def event_digest() -> Column:
 
 
 def append_distinct_events(store: Store, version: Version, batch: DataFrame, number: int) -> Version:
-    """Events of the batch that are new to the store."""
-    new = batch.withColumn("digest", event_digest()).dropDuplicates(["digest"])
-    stored = store.read(EVENTS, DISTINCT_EVENTS, version, values(batch, "table_suffix")).select("digest")
-    return version.with_folders(EVENTS, store.write(new.join(stored, "digest", "left_anti"), EVENTS, "table_suffix"))
+    """Events of the batch that are new to the store.
+
+    Repeats share their shard and time, so one shuffle into ranges of both brings the batch's events, their repeats and
+    the digests of stored ones together, and is also the order in which shards are written.
+    """
+    keys = ["table_suffix", "event_timestamp", "digest"]
+    stored = store.read(EVENTS, DISTINCT_EVENTS, version, values(batch, "table_suffix")).select(*keys, F.lit(True).alias("stored"))
+    both = batch.unionByName(stored, allowMissingColumns=True).repartitionByRange("table_suffix", "event_timestamp")
+    both = both.withColumns({"digest": F.coalesce("digest", event_digest()), "stored": F.col("stored").isNotNull()})
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("stored")))
+    new = both.withColumn("place", first).where("place = 1 AND NOT stored").select(*DISTINCT_EVENTS.fieldNames())
+    return version.with_folders(EVENTS, store.write(new, EVENTS, "table_suffix", clustered=True))
 
 
 def combined_sessions(parts: DataFrame) -> DataFrame:

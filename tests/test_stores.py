@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from campaignlens.operators.ads import platform_rows
 from campaignlens.plans import jobs
 from campaignlens.sources.tables import load_ads, load_events
-from campaignlens.sources.versions import Store
+from campaignlens.sources.versions import Store, Version
 from campaignlens.streaming import events as event_streams
 from campaignlens.streaming import stores
 from tests.compare import rows_of_spark
@@ -125,3 +125,14 @@ def test_compaction_keeps_all_events_and_newest_sessions(spark, monkeypatch):
     events.limit(10).write.mode("append").parquet(f"{root}/files")  # the stream goes on
     event_streams.start_event_and_session_stream(spark, f"{root}/files", store.base, f"{root}/checkpoint")
     assert store.read(stores.EVENTS, events.schema).count() == events.count() + 10
+
+
+def test_new_events_are_found_and_written_with_one_shuffle(store, monkeypatch):
+    events = load_events(store.spark, os.path.join(data_root(), "odd"))
+    version = stores.append_distinct_events(store, Version(), events, 0)
+    written = []
+    monkeypatch.setattr(store, "write", lambda df, *_, clustered=False: written.append((df, clustered)) or [])
+    stores.append_distinct_events(store, version, events, 1)
+    (new, clustered), = written
+    assert clustered and new._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert new.count() == 0
