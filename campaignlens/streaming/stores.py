@@ -24,6 +24,7 @@ from campaignlens.sources.schemas import WEB_EVENTS
 from campaignlens.sources.versions import Store, Version
 
 EVENTS, SESSIONS = "events", "sessions"
+VISITOR = ["table_suffix", "user_pseudo_id"]
 SESSION_KEYS = ["user_pseudo_id", "session_id"]
 SESSION_STATE = ["first_ts", "last_ts", "event_count", "has_add_to_cart", "has_purchase"]
 SESSION_LOG = (
@@ -58,6 +59,11 @@ def values(df: DataFrame, column: str) -> list:
     return [row[0] for row in df.select(column).distinct().collect()]
 
 
+def by_visitor(events: DataFrame) -> DataFrame:
+    """Events clustered by shard, with each visitor's together: alike neighbours are small to store and to move later."""
+    return events.hint("rebalance", "table_suffix").sortWithinPartitions(*VISITOR, "event_timestamp")
+
+
 def append_facts(store: Store, version: Version, batch: DataFrame, number: int) -> Version:
     """The batch's distinct rows."""
     return version.with_folders("facts", store.write(batch.distinct(), "facts"))
@@ -65,7 +71,7 @@ def append_facts(store: Store, version: Version, batch: DataFrame, number: int)
 
 def append_events(store: Store, version: Version, batch: DataFrame, number: int) -> Version:
     """All events of the batch."""
-    return version.with_folders(EVENTS, store.write(batch, EVENTS, "table_suffix"))
+    return version.with_folders(EVENTS, store.write(by_visitor(batch), EVENTS, "table_suffix", clustered=True))
 
 
 def event_digest() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.operators.ads import platform_rows
 from campaignlens.plans import jobs
+from campaignlens.sources.schemas import WEB_EVENTS
 from campaignlens.sources.tables import load_ads, load_events
 from campaignlens.sources.versions import Store, Version
 from campaignlens.streaming import events as event_streams
@@ -128,11 +129,19 @@ def test_compaction_keeps_all_events_and_newest_sessions(spark, monkeypatch):
 
 
 def test_new_events_are_found_and_written_with_one_shuffle(store, monkeypatch):
-    events = load_events(store.spark, os.path.join(data_root(), "odd"))
+    rows = [(time, user, "scroll", [], None, None, None, "20210101") for time in (1, 2, 2) for user in ("a", None)]
+    events = store.spark.createDataFrame(rows, WEB_EVENTS)
     version = stores.append_distinct_events(store, Version(), events, 0)
     written = []
     monkeypatch.setattr(store, "write", lambda df, *_, clustered=False: written.append((df, clustered)) or [])
     stores.append_distinct_events(store, version, events, 1)
     (new, clustered), = written
     assert clustered and new._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
-    assert new.count() == 0
+    assert new.count() == 0 and store.read(stores.EVENTS, WEB_EVENTS, version).count() == 4
+
+
+def test_stored_events_of_a_visitor_lie_together(store):
+    rows = [(time, "ab"[time % 2], "scroll", [], None, None, None, "20210101") for time in range(6)]
+    version = stores.append_events(store, Version(), store.spark.createDataFrame(rows, WEB_EVENTS), 0)
+    found = [(row.user_pseudo_id, row.event_timestamp) for row in store.read(stores.EVENTS, WEB_EVENTS, version).collect()]
+    assert found == [("a", 0), ("a", 2), ("a", 4), ("b", 1), ("b", 3), ("b", 5)]
