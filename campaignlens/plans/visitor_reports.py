@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,40 +60,83 @@ def campaign_paths(events: DataFrame) -> DataFrame:
     return begins.union(goes).groupBy("came_from", "went_to").agg(F.count("*").alias("n"))
 
 
-def campaign_removal_credit(events: DataFrame) -> DataFrame:
+def purchase_chances(campaigns: DataFrame, steps: DataFrame, at_once: int) -> DataFrame:
+    """For each campaign the ``visits`` it gets from a visitor who is there, this one included, and the chance of a purchase from there (``buying``).
+
+    ``campaigns`` has an ``id`` from 0 on, by falling size, and the chance ``buys`` of buying next; ``steps`` has the
+    ``chance`` of going from campaign ``a`` to ``b``.  Each task follows visitors from some campaigns on, until fewer
+    than one in 10^15 is left.  The ``at_once`` largest campaigns, between which visitors may go to and fro for long,
+    are solved as one square table, so each round goes on to where they leave these.  Tasks hold the steps that occur, not all pairs.
+    """
+    ids, buys = (column.to_numpy() for column in campaigns.select("id", "buys").toArrow().columns)
+    buys, size = buys[np.argsort(ids)], len(ids)
+    source, target, chance = (column.to_numpy() for column in steps.select("a", "b", "chance").orderBy("b", "a").toArrow().columns)
+    core = min(size, at_once)
+    inner = (source < core) & (target < core)
+    table = np.eye(core)
+    table[target[inner], source[inner]] -= chance[inner]
+    source, target, chance = source[~inner], target[~inner], chance[~inner, None]
+    targets, starts = np.unique(target, return_index=True)
+    cuts = np.append(starts[::16], len(target))  # few campaigns at a time, whose rows fit a processor's cache
+
+    def onward(here: np.ndarray) -> np.ndarray:
+        after = np.zeros_like(here)
+        for i, (first, last) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            some = slice(16 * i, 16 * (i + 1))
+            coming = here.take(source[first:last], axis=0)
+            coming *= chance[first:last]
+            after[targets[some]] = np.add.reduceat(coming, starts[some] - first)
+        return after
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inside = np.linalg.inv(table)
+        for batch in (batch.slice(i, 32) for batch in batches for i in range(0, len(batch), 32)):
+            begin = batch.column(0).to_numpy(), np.arange(len(batch))
+            visits, buying, here = np.zeros(len(batch)), np.zeros(len(batch)), np.zeros((size, len(batch)))
+            here[begin] = 1
+            while here.sum(axis=0).max() > 1e-15:
+                here[:core] = inside @ here[:core]
+                visits += here[begin]
+                buying += buys @ here
+                here = onward(here)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(visits), pa.array(buying)], ["id", "visits", "buying"])
+
+    return campaigns.sparkSession.range(0, size, 1, max(1, size // 256)).mapInArrow(follow, "id long, visits double, buying double")
+
+
+def campaign_removal_credit(events: DataFrame, at_once: int = 1000) -> DataFrame:
     """Purchases credited to campaigns by the share that would be lost without each one.
 
     Visitors' steps between campaigns are a Markov chain that ends in a purchase or in leaving.  Without a campaign,
-    all purchases are lost whose path comes through it: its chance of being visited at all, times the chance of a
-    purchase from there.  Both follow from the chain's expected visits, so one inversion serves all campaigns.  Only
-    the counts between campaigns reach the driver, a square table: a few thousand campaigns fit.
+    all purchases are lost whose path comes through it: its touches, less those by visitors who were there before,
+    times the chance of a purchase from there.
     """
-    steps = [(*row.came_from, *row.went_to, row.n) for row in campaign_paths(events).collect()]
-    names = sorted({name for _, a, _, b, _ in steps for name in (a, b) if name is not None})
-    place = {name: i for i, name in enumerate(names)}
-    size = len(names)
-    counts, first, buys, alone = np.zeros((size, size)), np.zeros(size), np.zeros(size), 0
-    leaves = np.zeros(size)
-    for kind, campaign, next_kind, next_campaign, n in steps:
-        if kind == "start" and next_kind == "purchase":
-            alone = n
-        elif kind == "start":
-            first[place[next_campaign]] = n
-        elif next_kind == "campaign":
-            counts[place[campaign], place[next_campaign]] = n
-        else:
-            (buys if next_kind == "purchase" else leaves)[place[campaign]] = n
-    touches = counts.sum(axis=1) + buys + leaves
-    rows = [(None, 0, None, float(alone))] if alone else []
-    if size:
-        visits = np.linalg.inv(np.eye(size) - counts / touches[:, None])  # expected visits to each campaign from each other
-        buying = visits @ (buys / touches)
-        reached = (first / first.sum()) @ visits
-        total = (first / first.sum()) @ buying
-        effect = reached / np.diag(visits) * buying / total if total else np.zeros(size)
-        credit = effect / effect.sum() * buys.sum() if total else np.zeros(size)
-        rows += [(name, int(n), round(float(e), 12), round(float(c), 12)) for name, n, e, c in zip(names, touches, effect, credit, strict=True)]
-    return events.sparkSession.createDataFrame(rows, "campaign string, touches long, removal_effect double, credited_purchases double")
+    paths = staged(campaign_paths(events), "campaign_paths")
+    left = paths.where("came_from.kind = 'campaign'").selectExpr("came_from.campaign", "went_to", "n")
+    by_size = Window.orderBy(F.desc("touches"), "campaign")  # one row for each campaign
+    campaigns = (
+        left.groupBy("campaign")
+        .agg(F.sum("n").alias("touches"), F.sum(F.when(F.col("went_to.kind") == "purchase", F.col("n")).otherwise(0)).alias("purchases"))
+        .withColumn("id", F.row_number().over(by_size).cast("long") - 1)
+    )
+    campaigns = staged(campaigns, "campaign_paths")
+    steps = (
+        left.where("went_to.kind = 'campaign'")
+        .join(campaigns.selectExpr("campaign", "id AS a", "touches"), "campaign")
+        .join(campaigns.selectExpr("campaign AS next", "id AS b"), F.col("went_to.campaign") == F.col("next"))
+        .selectExpr("a", "b", "n / touches AS chance")
+    )
+    chances = purchase_chances(campaigns.selectExpr("id", "purchases / touches AS buys"), steps, at_once)
+    total = campaigns.agg(F.coalesce(F.sum("purchases"), F.lit(0))).first()[0]
+    effects = staged(
+        campaigns.join(chances, "id").selectExpr("campaign", "touches", f"coalesce(try_divide(touches * buying / visits, {total}), 0D) AS effect"), "campaign_paths"
+    )
+    together = effects.agg(F.sum("effect")).scalar()
+    credited = effects.withColumn("together", together).selectExpr(
+        "campaign", "touches", "round(effect, 12) AS removal_effect", f"round(coalesce(try_divide(effect, together), 0D) * {total}, 12) AS credited_purchases"
+    )
+    alone = paths.where("came_from.kind = 'start' AND went_to.kind = 'purchase'")
+    return credited.union(alone.selectExpr("CAST(NULL AS STRING)", "0L", "CAST(NULL AS DOUBLE)", "CAST(n AS DOUBLE)"))
 
 
 def frequent_event_sequences(events: DataFrame, one_in: int = 100) -> DataFrame:

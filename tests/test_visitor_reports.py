@@ -105,6 +105,15 @@ def test_campaign_removal_credit(spark, data_dir):
     assert (found[None].credited_purchases if alone else 0) == alone
 
 
+def test_credit_is_the_same_without_a_table_of_all_campaigns(spark, data_dir):
+    events = load_events(spark, data_dir)
+    whole, parts = ({row.campaign: row for row in visitor_reports.campaign_removal_credit(events, n).collect()} for n in (1000, 7))
+    assert whole.keys() == parts.keys() and len(whole) > 8
+    for name, row in whole.items():
+        assert parts[name][:2] == row[:2]
+        assert name is None or parts[name][2:] == pytest.approx(row[2:], abs=1e-11)
+
+
 def test_credit_without_purchases_is_zero(spark, data_dir):
     events = load_events(spark, data_dir).where("event_name <> 'purchase'")
     assert visitor_reports.campaign_removal_credit(events).where("removal_effect <> 0 OR credited_purchases <> 0").count() == 0
