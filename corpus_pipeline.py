@@ -45,10 +45,14 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents with benchmark passages, whether or not they have an id of their own."""
+    """Drop documents with benchmark passages, whether or not they have an id of their own.
+
+    Their row numbers are written first: Spark then sees how few they are, and needn't shuffle the texts to drop them.
+    """
     rows, row = numbered(docs)
     found = decontamination.contamination(rows.select(F.col(row).alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
+    dropped = stage(found.where("contaminated").select(F.col("doc_id").alias(row)), "pipeline")
+    return rows.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def personal_data_masking(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

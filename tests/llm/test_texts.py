@@ -288,6 +288,17 @@ def test_pipeline_tells_rows_apart_without_ids(spark, tmp_path):
     assert sorted(found, key=str) == sorted(zip(ids, texts, strict=True), key=str)
 
 
+def test_benchmark_documents_are_dropped_without_a_shuffle(spark, tmp_path):
+    import corpus_pipeline
+
+    passage = " ".join(f"word{i}" for i in range(20))
+    spark.createDataFrame([("a", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, passage), (2, "something else"), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.benchmark_decontamination(spark, docs, str(tmp_path))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("doc_id IS NULL OR doc_id = 2").collect()))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_dotted_numbers_are_no_addresses():
     assert not personal_data.find_spans("1." + "9" * 5000 + ".3.4")
     assert personal_data.mask("at 1." + "0" * 5000 + ".3.4") == "at <ip>"
