@@ -93,8 +93,8 @@ def unpack(body: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
 
 #: White space and what follows up to the next white space.  A byte-level BPE never joins text across such a cut.
 CHUNK = re.compile(r"\s*\S+|\s+")
-#: Letters, then any marks, which the pre-tokenizer splits from letters.
-WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?%&*$#\"()]*)")
+#: Marks after a word, which the pre-tokenizer splits from its letters.
+MARKS = '.,;:!?%&*$#"()'
 #: Separators that only some regular-expression engines take for white space.
 UNCLEAR = re.compile("[\x1c-\x1f]")
 
@@ -123,20 +123,34 @@ def encoder(tokenizer_file: str, special_tokens: bool = True):
     model = tokenizer.model
 
     def word(text: str) -> bytes:
-        tokens = model.tokenize(text.encode().decode("latin-1").translate(shown))
+        seen = text.replace(" ", chr(shown[32])) if text.isascii() else text.encode().decode("latin-1").translate(shown)
+        tokens = model.tokenize(seen)
         return np.array([token.id for token in tokens], "<u4").tobytes()
 
-    words = Cache(word, 300_000)
     marks = Cache(direct)
 
     def chunk(text: str) -> bytes:
-        parts = WORD_AND_MARKS.fullmatch(text)
-        return words[parts[1]] + (marks[parts[2]] if parts[2] else b"") if parts else direct(text)
+        start = text.rstrip(MARKS)
+        letters = start.removeprefix(" ")
+        if not letters.isalpha() or not (letters.isascii() or max(letters) <= "ÿ"):
+            return direct(text)
+        if len(start) == len(text):
+            return word(text)
+        return (chunks[start] if letters is start else spaced[letters]) + marks[text[len(start) :]]
 
-    chunks = Cache(chunk, 300_000)
+    chunks = Cache(chunk, 100_000)
+    spaced = Cache(lambda text: chunk(" " + text), 500_000)  # by the text after a space
 
     def encode(text: str) -> bytes:
-        return direct(text) if UNCLEAR.search(text) or any(name in text for name in names) else b"".join(map(chunks.__getitem__, CHUNK.findall(text)))
+        if any(name in text for name in names):
+            return direct(text)
+        parts = []
+        for line in text.split("\n"):
+            found = line.split(" ")
+            if found != line.split():  # white space other than one space or line break at a time
+                return direct(text) if UNCLEAR.search(text) else b"".join(map(chunks.__getitem__, CHUNK.findall(text)))
+            parts += chunks["\n"], chunks[found[0]], *map(spaced.__getitem__, found[1:])
+        return b"".join(parts[1:])
 
     return encode
 

@@ -75,6 +75,16 @@ def test_token_files(spark, docs, empty, scratch_dir):
     assert token_files.read_token_index(spark, path).count() == 0
 
 
+def test_token_ids_with_any_white_space_and_marks():
+    from tokenizers import Tokenizer
+
+    tokenizer, encode = Tokenizer.from_file(BPE), token_files.encoder(BPE)
+    rng = np.random.default_rng(3)
+    for size in rng.integers(0, 14, 5000):
+        text = "".join(rng.choice(list("abzÉÿ×ªµŁ中1² \n\t\x1c\x85\xa0.,;!'(s\u0301"), size))
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(90, 80), (80, 70), (5, 5)], "a long, b long")
     got = dict(map(tuple, connected_components(links).collect()))
