@@ -284,3 +284,13 @@ def test_expired_visitors_leave_no_rows(spark, data_dir):
             assert (folder in store.current().tables[name]) == (not expected[name, folder[-8:]][1])
     again = visitor_jobs.expire_visitor_data(store, stored)
     assert again.agg(F.sum("rows_deleted")).first()[0] == 0
+
+
+def test_few_rows_need_the_list_of_expired_visitors(spark):
+    visitors = spark.range(20_000).selectExpr("CAST(id AS STRING) AS user_pseudo_id", "id % 4 > 0 AS gone")
+    rows = visitors.union(spark.sql("SELECT CAST(NULL AS STRING), false"))
+    for places, most in ((1, 20_000), (8192, 1000)):
+        stay, unclear = visitor_jobs.split_by_flags(rows, visitors, places)
+        assert stay.where("gone").count() == 0 and stay.where("user_pseudo_id IS NULL").count() == 1
+        assert stay.union(unclear).where("NOT gone").count() == 5001
+        assert unclear.count() <= most
